@@ -33,11 +33,26 @@ MISSING_TOKENS: tuple[str, ...] = (
 )
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """``name`` as a quoted Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def null_if_missing(cell: Column | str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """``cell`` unchanged, or null when it is null or one of ``tokens``.
 
     No trimming happens: ``' NA'`` and ``'na'`` stay text, while a real answer
-    ``None`` is lost, exactly as the spreadsheet readers behave.
+    ``None`` is lost, exactly as the spreadsheet readers behave.  Given a
+    column name, the rule is built as one SQL expression (one call into the
+    JVM instead of one per token); Catalyst turns the list into a hash set.
     """
-    c = F.col(cell) if isinstance(cell, str) else cell
-    return F.when(~c.isin(*tokens), c)
+    if isinstance(cell, str):
+        listed = ", ".join(sql_string(t) for t in tokens)
+        name = sql_name(cell)
+        return F.expr(f"CASE WHEN {name} IN ({listed}) THEN NULL ELSE {name} END")
+    return F.when(~cell.isin(*tokens), cell)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.operators.literal import literal_table
+
 _SHARES = (
     ("share", "unweighted_percent", "unweighted_count"),
     ("unlinked_share", "unlinked_weight_percent", "unlinked_weight_count"),
@@ -35,8 +37,8 @@ def compare_waves(
     is non-zero, else null.  ``linked_change`` is later minus earlier.
     """
     spark = earlier.sparkSession
-    base = spark.createDataFrame(
-        [(i + 1, label) for i, label in enumerate(levels)], "ordinal int, label string"
+    base = literal_table(
+        spark, [(i + 1, label) for i, label in enumerate(levels)], [("ordinal", "int"), ("label", "string")]
     )
     joined = base
     for tag, report in zip(tags, (earlier, later)):

@@ -30,6 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.operators.literal import literal_table
 from farebox.operators.lookup import bounded_broadcast
 
 DEFAULT_WEIGHTS: tuple[str, ...] = ("unlinked_weight", "linked_weight")
@@ -114,8 +115,10 @@ def finish_frequency(
             )
         else:
             level_df = F.broadcast(
-                spark.createDataFrame(
-                    [(label, i + 1) for i, label in enumerate(levels)], "label string, ordinal int"
+                literal_table(
+                    spark,
+                    [(label, i + 1) for i, label in enumerate(levels)],
+                    [("label", "string"), ("ordinal", "int")],
                 )
             )
         mapped = aggregates.join(
@@ -129,10 +132,11 @@ def finish_frequency(
             *zero_sums,
         )
 
-    null_seed = spark.createDataFrame(
+    null_seed = literal_table(
+        spark,
         [(None, None, 0, 0) + (0.0,) * len(sums)],
-        "ordinal int, label string, rows bigint, complete_rows bigint"
-        + "".join(f", {s} double" for s in sums),
+        [("ordinal", "int"), ("label", "string"), ("rows", "bigint"), ("complete_rows", "bigint")]
+        + [(s, "double") for s in sums],
     )
     combined = mapped.unionByName(null_seed)
     if level_seeds is not None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.categories import map_values
 from farebox.functions.parse import Checked, guarded, route_before_suffix
+from farebox.operators.literal import literal_table
 from farebox.plans.waves import NETWORK_MODE_CODES, SUPPLEMENT_ROUTES
 
 # Largest lookup table that is shipped whole to every executor.  Above it a
@@ -14,15 +15,28 @@ from farebox.plans.waves import NETWORK_MODE_CODES, SUPPLEMENT_ROUTES
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_counted: dict[tuple[int, int], int] = {}
+
+
+def bounded_count(df: DataFrame, max_rows: int) -> int:
+    """Rows of ``df``, counting no further than ``max_rows + 1``.
+
+    Counts are remembered per session and plan (by semantic hash), so a
+    lookup table used by many queries of one session is counted once.
+    """
+    key = (id(df.sparkSession), df.semanticHash())
+    if key not in _counted:
+        _counted[key] = df.limit(max_rows + 1).count()
+    return _counted[key]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    The size is counted, not estimated (the count stops after ``max_rows +
-    1`` rows), so a lookup that grows past the limit is joined by shuffle
-    instead of overflowing executor memory.
+    The size is counted, not estimated, so a lookup that grows past the limit
+    is joined by shuffle instead of overflowing executor memory.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if bounded_count(df, max_rows) <= max_rows else df
 
 
 def routes_dimension(network: DataFrame) -> DataFrame:
@@ -36,8 +50,9 @@ def routes_dimension(network: DataFrame) -> DataFrame:
     route = route_before_suffix(F.col("Route_Name").cast("string"))
     mode = map_values(F.col("Mode").try_cast("bigint"), NETWORK_MODE_CODES, key_type="bigint")
     network_pairs = network.select(route.column().alias("route"), mode.alias("mode")).distinct()
-    spark = network.sparkSession
-    supplement = spark.createDataFrame(list(SUPPLEMENT_ROUTES), "route bigint, mode string")
+    supplement = literal_table(
+        network.sparkSession, SUPPLEMENT_ROUTES, [("route", "bigint"), ("mode", "string")]
+    )
     return network_pairs.unionByName(supplement)
 
 

@@ -334,3 +334,159 @@ def compare_access_abm_waves(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_age_waves(spark: SparkSession, folder: str) -> DataFrame:
     return compare_waves(report_age_2015(spark, folder), report_age_2023(spark, folder), AGE_BANDS)
+
+
+# --- data-quality checks -----------------------------------------------------------
+
+
+def duplicate_response_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """IDs on more than one row per wave, telling exact repeats from conflicts."""
+    from farebox.operators.quality import repeated_ids
+
+    return repeated_ids(_loaded(spark, folder, 2015), 2015).unionByName(
+        repeated_ids(_loaded(spark, folder, 2023), 2023)
+    )
+
+
+def route_dimension_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes with several dimension rows, and how many responses name them."""
+    from farebox.operators.quality import dimension_conflicts, route_counts
+    from farebox.plans.topics import route_column
+
+    usage = {}
+    for year in (2015, 2023):
+        parsed = _loaded(spark, folder, year).select(route_column(WAVES[year]).alias("route"))
+        usage[f"responses_{year}"] = route_counts(parsed)
+    return dimension_conflicts(_routes(spark, folder), usage, TRANSIT_MODES)
+
+
+def unmatched_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Surveyed routes without a mode from the dimension, per wave."""
+    from farebox.operators.quality import unmatched_routes as unmatched
+    from farebox.plans.topics import route_column, weight_columns
+
+    routes_df = _routes(spark, folder)
+    parts = []
+    for year in (2015, 2023):
+        spec = WAVES[year]
+        rows = _loaded(spark, folder, year).select(
+            route_column(spec).alias("route"),
+            weight_columns(spec)["unlinked_weight"].alias("unlinked_weight"),
+        )
+        parts.append(unmatched(rows, routes_df, year))
+    return parts[0].unionByName(parts[1])
+
+
+def unlisted_mode_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Access and egress answers that match no declared level, per wave and column."""
+    from farebox.operators.quality import unlisted_answers
+
+    parts = []
+    for year in (2015, 2023):
+        spec = WAVES[year]
+        parts.append(
+            unlisted_answers(
+                _loaded(spark, folder, year),
+                year,
+                {spec.access_column: spec.access_levels, spec.egress_column: spec.egress_levels},
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
+def unparsed_dates_2015(spark: SparkSession, folder: str) -> DataFrame:
+    """2015 date texts that are no date, with their responses and weight."""
+    from pyspark.sql import functions as F
+
+    from farebox.functions.parse import first_timestamp
+    from farebox.plans.topics import weight_columns
+
+    spec = WAVES[2015]
+    loaded = _loaded(spark, folder, 2015)
+    parsed = first_timestamp(F.col(spec.date_column), spec.date_formats, False, spec.date_column)
+    unparsed = F.when(F.col(spec.date_column).isNotNull() & parsed.value.isNull(), F.col(spec.date_column))
+    weight = weight_columns(spec)["unlinked_weight"]
+    # Grouping every row (parsed dates fall in one null group) checks every
+    # weight, as the weights table does, in the same single pass.
+    grouped = loaded.groupBy(unparsed.alias("date_text")).agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.coalesce(F.sum(weight), F.lit(0.0)).alias("unlinked_weight"),
+    )
+    return grouped.where(F.col("date_text").isNotNull())
+
+
+def unknown_codes_2023(spark: SparkSession, folder: str) -> DataFrame:
+    """Coded 2023 answers that the data dictionary does not decode."""
+    from farebox.operators.quality import unknown_codes
+
+    coded = {c: c[: -len("_CODE")] for c in WAVE_2023.coded_columns}
+    return unknown_codes(_loaded(spark, folder, 2023), _codebook(spark, folder), coded)
+
+
+def topic_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Filled rows and weight per derived column and wave."""
+    from farebox.operators.quality import completeness
+    from farebox.plans.topics import TOPIC_COLUMNS
+
+    routes_df = _routes(spark, folder)
+    parts = []
+    for year in (2015, 2023):
+        rows = topic_rows(_loaded(spark, folder, year), WAVES[year], routes_df, reject_ambiguous=True)
+        parts.append(completeness(rows, year, [c for c in TOPIC_COLUMNS if c != "ID"]))
+    return parts[0].unionByName(parts[1])
+
+
+def codebook_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Dictionary fields that list one code or one label twice."""
+    from farebox.operators.quality import codebook_conflicts as conflicts
+
+    return conflicts(_codebook(spark, folder))
+
+
+# --- jobs that write ------------------------------------------------------------------
+
+
+def wave_2015_save(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the 2015 wave's six tables under the session's shared folder."""
+    from farebox.plans.jobs import save_wave
+    from farebox.sources.publish import source_tag, work_location
+
+    tables = SurveyFolder(spark, folder)
+    output = work_location(spark, "waves", f"2015-{source_tag(tables.path('responses_2015'))}")
+    return save_wave(tables.responses(2015), tables.network(), WAVES[2015], output)
+
+
+def wave_2023_save(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the 2023 wave's six tables under the session's shared folder."""
+    from farebox.plans.jobs import save_wave
+    from farebox.sources.publish import source_tag, work_location
+
+    tables = SurveyFolder(spark, folder)
+    output = work_location(spark, "waves", f"2023-{source_tag(tables.path('responses_2023'))}")
+    return save_wave(tables.responses(2023), tables.network(), WAVES[2023], output)
+
+
+def _staging_for(spark: SparkSession, tables: SurveyFolder) -> str:
+    from farebox.sources.publish import source_tag, work_location
+
+    return work_location(spark, "staged", f"responses_2023-{source_tag(tables.path('responses_2023'))}")
+
+
+def stage_responses_2023(spark: SparkSession, folder: str) -> DataFrame:
+    """The loaded 2023 responses, staged once per source and read from the copy."""
+    from farebox.plans.jobs import stage_responses
+
+    tables = SurveyFolder(spark, folder)
+    return stage_responses(tables.responses(2023), _staging_for(spark, tables))
+
+
+def script_extract_2023(spark: SparkSession, folder: str) -> DataFrame:
+    """The script job's wide table, written under the session's shared folder."""
+    from farebox.plans.jobs import extract_script
+    from farebox.sources.publish import source_tag, work_location
+
+    tables = SurveyFolder(spark, folder)
+    output = work_location(spark, "script", f"wide-{source_tag(tables.path('responses_2023'))}")
+    return extract_script(
+        tables.responses(2023), tables.network(), tables.dictionary(), _staging_for(spark, tables), output
+    )

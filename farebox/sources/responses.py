@@ -39,9 +39,13 @@ def load_responses(
     required list.
     """
     check_columns(raw, tuple(spec.required_columns) + tuple(required), f"{spec.year} responses")
-    present = set(raw.columns)
+    types = dict(raw.dtypes)
     cols = []
     for name in spec.columns:
-        cell = F.col(name).cast("string") if name in present else F.lit(None).cast("string")
-        cols.append(null_if_missing(cell, tokens).alias(name))
+        if name not in types:
+            cols.append(F.lit(None).cast("string").alias(name))
+        elif types[name] == "string":
+            cols.append(null_if_missing(name, tokens).alias(name))
+        else:
+            cols.append(null_if_missing(F.col(name).cast("string"), tokens).alias(name))
     return raw.select(*cols)
