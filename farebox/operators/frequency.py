@@ -93,21 +93,29 @@ def finish_frequency(
     DataFrame, or ``None`` for "every occurring key value, ascending".  Key
     values outside the levels count as null keys.  With ``include_empty``
     every level gets a row, zeros where it does not occur.
+
+    The aggregated rows are mapped to level ordinals (a broadcast join with
+    the levels) and joined by zero seeds: one per declared level and one for
+    the null key, so that every level and both footers have a row to come
+    from even when nothing occurs.  One unpartitioned window (a single
+    partition of a few dozen rows) gives the totals; a second window, per
+    level, adds up that level's rows inside the same partition, so it needs
+    no further shuffle.  Each seed then emits its level row, and the null
+    seed emits the two footer rows.
     """
     spark = aggregates.sparkSession
     sums = [f"sum_{i}" for i in range(len(weights))]
-    zero_sums = [F.lit(0.0).alias(s) for s in sums]
+    measures = ["rows", "complete_rows", *sums]
 
     if levels is None:
         ranked = Window.partitionBy(F.col("key").isNull()).orderBy("key")
         mapped = aggregates.select(
             F.when(F.col("key").isNotNull(), F.dense_rank().over(ranked)).cast("int").alias("ordinal"),
             F.col("key").cast("string").alias("label"),
-            "rows",
-            "complete_rows",
-            *sums,
+            *measures,
+            F.col("key").isNotNull().alias("emits"),
         )
-        level_seeds = None
+        seeds = []
     else:
         if isinstance(levels, DataFrame):
             level_df = bounded_broadcast(
@@ -123,30 +131,27 @@ def finish_frequency(
             )
         mapped = aggregates.join(
             level_df, F.col("key").cast("string") == F.col("label"), "left"
-        ).select("ordinal", "label", "rows", "complete_rows", *sums)
-        level_seeds = level_df.select(
-            "ordinal",
-            "label",
-            F.lit(0).cast("bigint").alias("rows"),
-            F.lit(0).cast("bigint").alias("complete_rows"),
-            *zero_sums,
-        )
-
+        ).select("ordinal", "label", *measures, F.lit(False).alias("emits"))
+        seeds = [
+            level_df.select(
+                "ordinal",
+                "label",
+                F.lit(0).cast("bigint").alias("rows"),
+                F.lit(0).cast("bigint").alias("complete_rows"),
+                *[F.lit(0.0).alias(s) for s in sums],
+                F.lit(True).alias("emits"),
+            )
+        ]
     null_seed = literal_table(
         spark,
-        [(None, None, 0, 0) + (0.0,) * len(sums)],
+        [(None, None, 0, 0) + (0.0,) * len(sums) + (True,)],
         [("ordinal", "int"), ("label", "string"), ("rows", "bigint"), ("complete_rows", "bigint")]
-        + [(s, "double") for s in sums],
+        + [(s, "double") for s in sums]
+        + [("emits", "boolean")],
     )
     combined = mapped.unionByName(null_seed)
-    if level_seeds is not None:
-        combined = combined.unionByName(level_seeds)
-
-    per = combined.groupBy("ordinal", "label").agg(
-        F.sum("rows").alias("rows"),
-        F.sum("complete_rows").alias("complete_rows"),
-        *[F.sum(s).alias(s) for s in sums],
-    )
+    for seed in seeds:
+        combined = combined.unionByName(seed)
 
     everything = Window.partitionBy()
     has_key = F.col("ordinal").isNotNull()
@@ -161,7 +166,18 @@ def finish_frequency(
             F.sum(s).over(everything).alias(f"all_{s}"),
             F.sum(F.when(has_key, F.col(s))).over(everything).alias(f"key_{s}"),
         ]
-    per = per.select("*", *totals)
+    with_totals = combined.select("*", *totals)
+    if levels is None:
+        per = with_totals
+    else:
+        level = Window.partitionBy("ordinal", "label")
+        per = with_totals.select(
+            "ordinal",
+            "label",
+            "emits",
+            *[F.sum(m).over(level).alias(m) for m in measures],
+            *[c for c in with_totals.columns if c.startswith(("all_", "key_")) or c == "n_levels"],
+        )
 
     n_levels = F.coalesce(F.col("n_levels"), F.lit(0))
 
@@ -204,9 +220,7 @@ def finish_frequency(
         [(F.col(f"all_{s}"), F.lit(None)) for s in sums],
     )
 
-    keep = ~has_key | (F.col("rows") > 0)
-    if include_empty:
-        keep = F.lit(True)
+    keep = F.col("emits") & (~has_key | F.lit(include_empty) | (F.col("rows") > 0))
     out = per.where(keep).select(
         F.explode(
             F.when(has_key, F.array(level_row)).otherwise(F.array(valid_row, total_row))
