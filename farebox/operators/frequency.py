@@ -86,13 +86,15 @@ def finish_frequency(
     weights: Sequence[str] = DEFAULT_WEIGHTS,
     include_empty: bool = False,
     order: bool = True,
+    key_required: bool = True,
 ) -> DataFrame:
     """The frequency table from :func:`key_aggregates` output.
 
     ``levels`` is the ordered list of labels, or a ``(label, ordinal)``
     DataFrame, or ``None`` for "every occurring key value, ascending".  Key
-    values outside the levels count as null keys.  With ``include_empty``
-    every level gets a row, zeros where it does not occur.
+    values outside the levels count as null keys, also for completeness when
+    ``key_required`` (the key is one of the columns a valid row needs).  With
+    ``include_empty`` every level gets a row, zeros where it does not occur.
 
     The aggregated rows are mapped to level ordinals (a broadcast join with
     the levels) and joined by zero seeds: one per declared level and one for
@@ -129,9 +131,18 @@ def finish_frequency(
                     [("label", "string"), ("ordinal", "int")],
                 )
             )
-        mapped = aggregates.join(
-            level_df, F.col("key").cast("string") == F.col("label"), "left"
-        ).select("ordinal", "label", *measures, F.lit(False).alias("emits"))
+        joined = aggregates.join(level_df, F.col("key").cast("string") == F.col("label"), "left")
+        complete = F.col("complete_rows")
+        if key_required:
+            complete = F.when(F.col("ordinal").isNull(), F.lit(0).cast("bigint")).otherwise(complete)
+        mapped = joined.select(
+            "ordinal",
+            "label",
+            "rows",
+            complete.alias("complete_rows"),
+            *sums,
+            F.lit(False).alias("emits"),
+        )
         seeds = [
             level_df.select(
                 "ordinal",
@@ -253,4 +264,5 @@ def frequency_table(
         weights,
         include_empty=include_empty,
         order=order,
+        key_required=key in complete_over,
     )

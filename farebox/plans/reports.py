@@ -139,6 +139,7 @@ def report_pack(
             DEFAULT_WEIGHTS,
             include_empty=shows_empty_levels(name, spec),
             order=False,
+            key_required=TOPICS[name].key in TOPICS[name].complete_over,
         )
         pages.append(page.select(F.lit(name).alias("report"), "*"))
     out = pages[0]

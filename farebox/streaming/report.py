@@ -53,7 +53,13 @@ def report_stream(
     include_empty = shows_empty_levels(topic, spec)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        report = finish_frequency(batch, levels, DEFAULT_WEIGHTS, include_empty=include_empty)
+        report = finish_frequency(
+            batch,
+            levels,
+            DEFAULT_WEIGHTS,
+            include_empty=include_empty,
+            key_required=t.key in t.complete_over,
+        )
         report.coalesce(1).write.parquet(new_run_path(output))
 
     writer = (
