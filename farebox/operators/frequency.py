@@ -27,6 +27,7 @@ is nothing to add.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,71 +81,130 @@ def key_aggregates(
     return rows.groupBy(F.col(key).alias("key")).agg(*aggs)
 
 
-def finish_frequency(
+@dataclass(frozen=True)
+class Page:
+    """One frequency table finished from shared key aggregates.
+
+    ``levels`` is the ordered list of labels, a ``(label, ordinal)``
+    DataFrame, or ``None`` for "every occurring key value, ascending".
+    ``key_required`` says whether the key is one of the columns a valid row
+    needs, so that key values outside the levels also make a row invalid.
+    """
+
+    name: str
+    levels: Levels
+    include_empty: bool = False
+    key_required: bool = True
+
+
+def _row(ordinal, label, count, count_share, parts, weights) -> Column:
+    fields = [
+        ordinal.cast("int").alias("ordinal"),
+        label.cast("string").alias("label"),
+        count.cast("bigint").alias("unweighted_count"),
+        count_share.cast("double").alias("unweighted_percent"),
+    ]
+    for w, (value, share) in zip(weights, parts):
+        fields += [value.cast("double").alias(f"{w}_count"), share.cast("double").alias(f"{w}_percent")]
+    return F.struct(*fields)
+
+
+def finish_pages(
     aggregates: DataFrame,
-    levels: Levels,
+    pages: Sequence[Page],
     weights: Sequence[str] = DEFAULT_WEIGHTS,
-    include_empty: bool = False,
     order: bool = True,
-    key_required: bool = True,
 ) -> DataFrame:
-    """The frequency table from :func:`key_aggregates` output.
-
-    ``levels`` is the ordered list of labels, or a ``(label, ordinal)``
-    DataFrame, or ``None`` for "every occurring key value, ascending".  Key
-    values outside the levels count as null keys, also for completeness when
-    ``key_required`` (the key is one of the columns a valid row needs).  With
-    ``include_empty`` every level gets a row, zeros where it does not occur.
-
-    The aggregated rows are mapped to level ordinals (a broadcast join with
-    the levels) and joined by zero seeds: one per declared level and one for
-    the null key, so that every level and both footers have a row to come
-    from even when nothing occurs.  One unpartitioned window (a single
-    partition of a few dozen rows) gives the totals; a second window, per
-    level, adds up that level's rows inside the same partition, so it needs
-    no further shuffle.  Each seed then emits its level row, and the null
-    seed emits the two footer rows.
+    """Frequency tables of several pages from one set of key aggregates.
+
+    ``aggregates`` has a ``report`` column naming the page, then the output
+    of :func:`key_aggregates`.  The aggregated rows are mapped to level
+    ordinals (a broadcast join with the pages' levels) and joined by zero
+    seeds: one per declared level and one for each page's null key, so that
+    every level and both footers have a row to come from even when nothing
+    occurs.  A window per page gives the totals; a second window, per level,
+    adds up that level's rows in the same partitions, so it needs no further
+    shuffle.  Each seed then emits its level row, and the null seed emits the
+    page's two footer rows.  Key values outside the levels count as null
+    keys.  Output: ``report`` followed by the frequency columns.
     """
     spark = aggregates.sparkSession
     sums = [f"sum_{i}" for i in range(len(weights))]
     measures = ["rows", "complete_rows", *sums]
+    ranked_pages = [p.name for p in pages if p.levels is None]
+    listed = [p for p in pages if p.levels is not None and not isinstance(p.levels, DataFrame)]
+    framed = [p for p in pages if isinstance(p.levels, DataFrame)]
+    level_columns = [("report", "string"), ("label", "string"), ("ordinal", "int")]
 
-    if levels is None:
-        ranked = Window.partitionBy(F.col("key").isNull()).orderBy("key")
-        mapped = aggregates.select(
-            F.when(F.col("key").isNotNull(), F.dense_rank().over(ranked)).cast("int").alias("ordinal"),
-            F.col("key").cast("string").alias("label"),
-            *measures,
-            F.col("key").isNotNull().alias("emits"),
-        )
-        seeds = []
-    else:
-        if isinstance(levels, DataFrame):
-            level_df = bounded_broadcast(
-                levels.select(F.col("label").cast("string"), F.col("ordinal").cast("int"))
+    level_parts = []
+    if listed:
+        level_parts.append(
+            literal_table(
+                spark,
+                [(p.name, label, i + 1) for p in listed for i, label in enumerate(p.levels)],
+                level_columns,
             )
-        else:
-            level_df = F.broadcast(
-                literal_table(
-                    spark,
-                    [(label, i + 1) for i, label in enumerate(levels)],
-                    [("label", "string"), ("ordinal", "int")],
-                )
+        )
+    for p in framed:
+        level_parts.append(
+            p.levels.select(
+                F.lit(p.name).alias("report"), F.col("label").cast("string"), F.col("ordinal").cast("int")
             )
-        joined = aggregates.join(level_df, F.col("key").cast("string") == F.col("label"), "left")
-        complete = F.col("complete_rows")
-        if key_required:
-            complete = F.when(F.col("ordinal").isNull(), F.lit(0).cast("bigint")).otherwise(complete)
-        mapped = joined.select(
-            "ordinal",
-            "label",
-            "rows",
-            complete.alias("complete_rows"),
-            *sums,
-            F.lit(False).alias("emits"),
         )
-        seeds = [
+    rows = aggregates
+    if ranked_pages:
+        ranked = Window.partitionBy("report", F.col("key").isNull()).orderBy("key")
+        rows = rows.withColumn(
+            "__rank",
+            F.when(
+                F.col("report").isin(*ranked_pages) & F.col("key").isNotNull(), F.dense_rank().over(ranked)
+            ).cast("int"),
+        )
+    else:
+        rows = rows.withColumn("__rank", F.lit(None).cast("int"))
+
+    if level_parts:
+        level_df = level_parts[0]
+        for part in level_parts[1:]:
+            level_df = level_df.unionByName(part)
+        level_df = bounded_broadcast(level_df) if framed else F.broadcast(level_df)
+        side = level_df.select(
+            F.col("report").alias("__report"), F.col("label").alias("__label"), F.col("ordinal").alias("__ordinal")
+        )
+        cond = (F.col("report") == F.col("__report")) & (F.col("key").cast("string") == F.col("__label"))
+        rows = rows.join(side, cond, "left")
+        ordinal = F.coalesce(F.col("__rank"), F.col("__ordinal"))
+        label = F.when(F.col("__rank").isNotNull(), F.col("key").cast("string")).otherwise(F.col("__label"))
+    else:
+        ordinal = F.col("__rank")
+        label = F.when(F.col("__rank").isNotNull(), F.col("key").cast("string"))
+
+    required = [p.name for p in pages if p.key_required]
+    complete = F.when(
+        ordinal.isNull() & F.col("report").isin(*required), F.lit(0).cast("bigint")
+    ).otherwise(F.col("complete_rows")) if required else F.col("complete_rows")
+    mapped = rows.select(
+        "report",
+        ordinal.alias("ordinal"),
+        label.alias("label"),
+        "rows",
+        complete.alias("complete_rows"),
+        *sums,
+        (F.col("__rank").isNotNull()).alias("emits"),
+    )
+
+    seed_columns = (
+        [("report", "string"), ("ordinal", "int"), ("label", "string"), ("rows", "bigint"), ("complete_rows", "bigint")]
+        + [(s, "double") for s in sums]
+        + [("emits", "boolean")]
+    )
+    combined = mapped.unionByName(
+        literal_table(spark, [(p.name, None, None, 0, 0) + (0.0,) * len(sums) + (True,) for p in pages], seed_columns)
+    )
+    if level_parts:
+        combined = combined.unionByName(
             level_df.select(
+                "report",
                 "ordinal",
                 "label",
                 F.lit(0).cast("bigint").alias("rows"),
@@ -152,65 +212,42 @@ def finish_frequency(
                 *[F.lit(0.0).alias(s) for s in sums],
                 F.lit(True).alias("emits"),
             )
-        ]
-    null_seed = literal_table(
-        spark,
-        [(None, None, 0, 0) + (0.0,) * len(sums) + (True,)],
-        [("ordinal", "int"), ("label", "string"), ("rows", "bigint"), ("complete_rows", "bigint")]
-        + [(s, "double") for s in sums]
-        + [("emits", "boolean")],
-    )
-    combined = mapped.unionByName(null_seed)
-    for seed in seeds:
-        combined = combined.unionByName(seed)
+        )
 
-    everything = Window.partitionBy()
+    page = Window.partitionBy("report")
     has_key = F.col("ordinal").isNotNull()
     totals = [
-        F.sum("rows").over(everything).alias("all_rows"),
-        F.sum(F.when(has_key, F.col("rows"))).over(everything).alias("key_rows"),
-        F.sum("complete_rows").over(everything).alias("all_complete"),
-        F.max("ordinal").over(everything).alias("n_levels"),
+        F.sum("rows").over(page).alias("all_rows"),
+        F.sum(F.when(has_key, F.col("rows"))).over(page).alias("key_rows"),
+        F.sum("complete_rows").over(page).alias("all_complete"),
+        F.max("ordinal").over(page).alias("n_levels"),
     ]
     for s in sums:
         totals += [
-            F.sum(s).over(everything).alias(f"all_{s}"),
-            F.sum(F.when(has_key, F.col(s))).over(everything).alias(f"key_{s}"),
+            F.sum(s).over(page).alias(f"all_{s}"),
+            F.sum(F.when(has_key, F.col(s))).over(page).alias(f"key_{s}"),
         ]
     with_totals = combined.select("*", *totals)
-    if levels is None:
-        per = with_totals
-    else:
-        level = Window.partitionBy("ordinal", "label")
-        per = with_totals.select(
-            "ordinal",
-            "label",
-            "emits",
-            *[F.sum(m).over(level).alias(m) for m in measures],
-            *[c for c in with_totals.columns if c.startswith(("all_", "key_")) or c == "n_levels"],
-        )
+    level = Window.partitionBy("report", "ordinal", "label")
+    per = with_totals.select(
+        "report",
+        "ordinal",
+        "label",
+        "emits",
+        *[F.sum(m).over(level).alias(m) for m in measures],
+        *[c for c in with_totals.columns if c.startswith(("all_", "key_")) or c == "n_levels"],
+    )
 
     n_levels = F.coalesce(F.col("n_levels"), F.lit(0))
-
-    def row(ordinal, label, count, count_share, parts) -> Column:
-        fields = [
-            ordinal.cast("int").alias("ordinal"),
-            label.cast("string").alias("label"),
-            count.cast("bigint").alias("unweighted_count"),
-            count_share.cast("double").alias("unweighted_percent"),
-        ]
-        for w, (value, share) in zip(weights, parts):
-            fields += [value.cast("double").alias(f"{w}_count"), share.cast("double").alias(f"{w}_percent")]
-        return F.struct(*fields)
-
-    level_row = row(
+    level_row = _row(
         F.col("ordinal"),
         F.col("label"),
         F.col("rows"),
         F.try_divide(F.col("rows"), F.col("key_rows")),
         [(F.col(s), F.try_divide(F.col(s), F.col(f"key_{s}"))) for s in sums],
+        weights,
     )
-    valid_row = row(
+    valid_row = _row(
         n_levels + 1,
         F.lit(TOTAL_VALID),
         F.col("all_complete"),
@@ -222,22 +259,40 @@ def finish_frequency(
             )
             for s in sums
         ],
+        weights,
     )
-    total_row = row(
+    total_row = _row(
         n_levels + 2,
         F.lit(TOTAL),
         F.col("all_rows"),
         F.lit(None),
         [(F.col(f"all_{s}"), F.lit(None)) for s in sums],
+        weights,
     )
-
-    keep = F.col("emits") & (~has_key | F.lit(include_empty) | (F.col("rows") > 0))
+    show_empty = [p.name for p in pages if p.include_empty]
+    shown = (F.col("rows") > 0) | (F.col("report").isin(*show_empty) if show_empty else F.lit(False))
+    keep = F.col("emits") & (~has_key | shown)
     out = per.where(keep).select(
+        "report",
         F.explode(
             F.when(has_key, F.array(level_row)).otherwise(F.array(valid_row, total_row))
-        ).alias("r")
-    ).select("r.*")
-    return out.orderBy("ordinal") if order else out
+        ).alias("r"),
+    ).select("report", "r.*")
+    return out.orderBy("report", "ordinal") if order else out
+
+
+def finish_frequency(
+    aggregates: DataFrame,
+    levels: Levels,
+    weights: Sequence[str] = DEFAULT_WEIGHTS,
+    include_empty: bool = False,
+    order: bool = True,
+    key_required: bool = True,
+) -> DataFrame:
+    """One frequency table from :func:`key_aggregates` output (see :func:`finish_pages`)."""
+    tagged = aggregates.select(F.lit("").alias("report"), "*")
+    page = Page("", levels, include_empty, key_required)
+    return finish_pages(tagged, [page], weights, order).drop("report")
 
 
 def frequency_table(

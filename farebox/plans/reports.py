@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from farebox.operators.frequency import (
     DEFAULT_WEIGHTS,
     Levels,
+    Page,
     all_present,
-    finish_frequency,
+    finish_pages,
     frequency_table,
 )
 from farebox.plans.topics import (
@@ -108,9 +109,9 @@ def report_pack(
 
     The responses are scanned once: each row is expanded into one
     ``(report, key, complete)`` entry per page before the partial
-    aggregation, and every page is then finished from the same small
-    aggregated result (Spark reuses its shuffle).  The job fails, returning
-    nothing, if any page fails.
+    aggregation, and all pages are finished together from that one small
+    aggregated result, with windows partitioned by page.  The job fails,
+    returning nothing, if any page fails.
     """
     if any(TOPICS[t].key == "route" for t in topics):
         raise ValueError("the route report orders routes by number; run it on its own")
@@ -131,18 +132,13 @@ def report_pack(
         F.count_if(F.col("complete")).alias("complete_rows"),
         *[F.sum(F.col(w)).alias(f"sum_{i}") for i, w in enumerate(DEFAULT_WEIGHTS)],
     )
-    pages = []
-    for name in topics:
-        page = finish_frequency(
-            aggregates.where(F.col("report") == name).drop("report"),
+    pages = [
+        Page(
+            name,
             topic_levels(name, spec),
-            DEFAULT_WEIGHTS,
             include_empty=shows_empty_levels(name, spec),
-            order=False,
             key_required=TOPICS[name].key in TOPICS[name].complete_over,
         )
-        pages.append(page.select(F.lit(name).alias("report"), "*"))
-    out = pages[0]
-    for page in pages[1:]:
-        out = out.unionByName(page)
-    return out.orderBy("report", "ordinal")
+        for name in topics
+    ]
+    return finish_pages(aggregates, pages, DEFAULT_WEIGHTS)
