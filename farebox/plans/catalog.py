@@ -490,3 +490,32 @@ def script_extract_2023(spark: SparkSession, folder: str) -> DataFrame:
     return extract_script(
         tables.responses(2023), tables.network(), tables.dictionary(), _staging_for(spark, tables), output
     )
+
+
+# --- further reports ------------------------------------------------------------------
+
+
+def report_trip_purpose_2015(spark: SparkSession, folder: str) -> DataFrame:
+    """2015 riders by trip purpose, as answered, with both weights and footers.
+
+    The questionnaire declares no purpose vocabulary, so the levels are the
+    purposes that occur, in ascending order; a valid row needs a purpose and
+    both weights.
+    """
+    from pyspark.sql import functions as F
+
+    from farebox.plans.topics import weight_columns
+
+    spec = WAVES[2015]
+    weights = weight_columns(spec)
+    rows = _loaded(spark, folder, 2015).select(
+        F.col("TRIP_PURPOSE").alias("trip_purpose"), *[c.alias(n) for n, c in weights.items()]
+    )
+    return frequency_table(rows, "trip_purpose", None, DEFAULT_WEIGHTS, ("trip_purpose",) + DEFAULT_WEIGHTS)
+
+
+def compare_life_stage_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Youth, adult and senior shares of both waves side by side."""
+    from farebox.plans.waves import LIFE_STAGES
+
+    return compare_waves(report_life_stage_2015(spark, folder), report_life_stage_2023(spark, folder), LIFE_STAGES)
