@@ -39,6 +39,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if bounded_count(df, max_rows) <= max_rows else df
 
 
+def _dimension_parts(network: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct network pairs, and the supplement with its listed position."""
+    route = route_before_suffix(F.col("Route_Name").cast("string"))
+    mode = map_values(F.col("Mode").try_cast("bigint"), NETWORK_MODE_CODES, key_type="bigint")
+    network_pairs = network.select(route.column().alias("route"), mode.alias("mode")).distinct()
+    supplement = literal_table(
+        network.sparkSession,
+        [(r, m, i + 1) for i, (r, m) in enumerate(SUPPLEMENT_ROUTES)],
+        [("route", "bigint"), ("mode", "string"), ("position", "int")],
+    )
+    return network_pairs, supplement
+
+
 def routes_dimension(network: DataFrame) -> DataFrame:
     """``(route, mode)`` from the network export plus the supplement routes.
 
@@ -47,13 +60,16 @@ def routes_dimension(network: DataFrame) -> DataFrame:
     distinct pair is kept once, then the supplement is appended without
     merging, so a route may occur more than once.
     """
-    route = route_before_suffix(F.col("Route_Name").cast("string"))
-    mode = map_values(F.col("Mode").try_cast("bigint"), NETWORK_MODE_CODES, key_type="bigint")
-    network_pairs = network.select(route.column().alias("route"), mode.alias("mode")).distinct()
-    supplement = literal_table(
-        network.sparkSession, SUPPLEMENT_ROUTES, [("route", "bigint"), ("mode", "string")]
-    )
-    return network_pairs.unionByName(supplement)
+    network_pairs, supplement = _dimension_parts(network)
+    return network_pairs.unionByName(supplement.drop("position"))
+
+
+def routes_for_display(network: DataFrame) -> DataFrame:
+    """The routes dimension sorted for display: network routes ascending,
+    then the supplement routes in their listed order (a small sort)."""
+    network_pairs, supplement = _dimension_parts(network)
+    tagged = network_pairs.withColumn("position", F.lit(None).cast("int")).unionByName(supplement)
+    return tagged.orderBy(F.col("position").asc_nulls_first(), "route", "mode").drop("position")
 
 
 def with_dimension_rows(routes: DataFrame) -> DataFrame:

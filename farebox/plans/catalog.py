@@ -60,8 +60,14 @@ def load_responses_2023(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def routes(spark: SparkSession, folder: str) -> DataFrame:
-    """The routes dimension: route → transit mode, plus the supplement routes."""
-    return _routes(spark, folder)
+    """The routes dimension: route → transit mode, plus the supplement routes.
+
+    Displayed with the network routes ascending and the supplement after
+    them in its listed order.
+    """
+    from farebox.operators.lookup import routes_for_display
+
+    return routes_for_display(SurveyFolder(spark, folder).network())
 
 
 def codebook(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ readers ignore.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.lookup import routes_dimension
@@ -38,7 +40,8 @@ def save_wave(responses: DataFrame, network: DataFrame, spec: WaveSpec, output:
 
     Required columns are checked before any row is read.  The responses are
     loaded and written once as ``results``; the four topic tables are then
-    derived from the written copy, each scan pruned to the columns it needs.
+    derived from the written copy, each scan pruned to the columns it needs,
+    and written as concurrent jobs.
     The run is marked complete only after all six tables are written.  The
     returned rows (one per ``transit_mode`` row, other topics beside it) are
     read from the written tables.
@@ -50,10 +53,18 @@ def save_wave(responses: DataFrame, network: DataFrame, spec: WaveSpec, output:
     loaded.write.parquet(f"{run}/results")
     results = spark.read.parquet(f"{run}/results")
     routes = spark.read.parquet(f"{run}/routes")
-    transit_mode_table(results, routes, spec).write.parquet(f"{run}/transit_mode")
-    access_egress_table(results, spec).write.parquet(f"{run}/access_egress_mode")
-    age_table(results, spec).write.parquet(f"{run}/age")
-    weights_table(results, spec).write.parquet(f"{run}/weights")
+    topics = {
+        "transit_mode": transit_mode_table(results, routes, spec),
+        "access_egress_mode": access_egress_table(results, spec),
+        "age": age_table(results, spec),
+        "weights": weights_table(results, spec),
+    }
+    # The four topic tables are independent jobs over the written results;
+    # submitting them together lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(topics)) as pool:
+        writes = [pool.submit(df.write.parquet, f"{run}/{name}") for name, df in topics.items()]
+        for write in writes:
+            write.result()
     mark_complete(spark, run)
     return topic_rows(results, spec, routes, reject_ambiguous=False)
 

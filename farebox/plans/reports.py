@@ -42,21 +42,23 @@ from farebox.plans.waves import (
 
 @dataclass(frozen=True)
 class Topic:
-    """What a wave report tabulates."""
+    """What a wave report tabulates: its key, the columns a valid row needs,
+    and the topic column groups it reads."""
 
     key: str
     complete_over: tuple[str, ...]
     needs_routes: bool = False
+    groups: tuple[str, ...] = ("weights",)
 
 
 TOPICS: dict[str, Topic] = {
     "transit_mode": Topic("transit_mode", TRANSIT_COLUMNS + WEIGHT_COLUMNS, True),
     "route": Topic("route", TRANSIT_COLUMNS + WEIGHT_COLUMNS, True),
-    "age": Topic("age_category", AGE_COLUMNS + WEIGHT_COLUMNS),
-    "life_stage": Topic("age_yas", AGE_COLUMNS + WEIGHT_COLUMNS),
-    "access": Topic("access_mode", ACCESS_COLUMNS + WEIGHT_COLUMNS),
-    "egress": Topic("egress_mode", ACCESS_COLUMNS + WEIGHT_COLUMNS),
-    "access_abm": Topic("access_mode_abm", ACCESS_COLUMNS + WEIGHT_COLUMNS),
+    "age": Topic("age_category", AGE_COLUMNS + WEIGHT_COLUMNS, groups=("age", "weights")),
+    "life_stage": Topic("age_yas", AGE_COLUMNS + WEIGHT_COLUMNS, groups=("age", "weights")),
+    "access": Topic("access_mode", ACCESS_COLUMNS + WEIGHT_COLUMNS, groups=("access", "weights")),
+    "egress": Topic("egress_mode", ACCESS_COLUMNS + WEIGHT_COLUMNS, groups=("access", "weights")),
+    "access_abm": Topic("access_mode_abm", ACCESS_COLUMNS + WEIGHT_COLUMNS, groups=("access", "weights")),
 }
 
 
@@ -88,7 +90,7 @@ def wave_report(
     t = TOPICS[topic]
     if t.needs_routes and routes is None:
         raise ValueError(f"the {topic} report needs the routes dimension")
-    rows = topic_rows(loaded, spec, routes if t.needs_routes else None, reject_ambiguous=True)
+    rows = topic_rows(loaded, spec, routes if t.needs_routes else None, reject_ambiguous=True, groups=t.groups)
     return frequency_table(
         rows,
         t.key,
@@ -115,7 +117,9 @@ def report_pack(
     """
     if any(TOPICS[t].key == "route" for t in topics):
         raise ValueError("the route report orders routes by number; run it on its own")
-    rows = topic_rows(loaded, spec, routes, reject_ambiguous=True)
+    groups = tuple(dict.fromkeys(g for name in topics for g in TOPICS[name].groups))
+    needs_routes = any(TOPICS[name].needs_routes for name in topics)
+    rows = topic_rows(loaded, spec, routes if needs_routes else None, reject_ambiguous=True, groups=groups)
     entries = F.array(
         *[
             F.struct(

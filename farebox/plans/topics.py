@@ -128,18 +128,21 @@ def topic_rows(
     spec: WaveSpec,
     routes: DataFrame | None = None,
     reject_ambiguous: bool = True,
+    groups: tuple[str, ...] = ("access", "age", "weights"),
 ) -> DataFrame:
-    """All topic columns of each response row side by side.
-
-    Without ``routes`` the transit columns are left out (and no join runs).
-    With ``reject_ambiguous`` a used route with several dimension rows fails
-    the job instead of repeating the response; weighted tables need that.
-    Catalyst prunes whatever a query does not use, down to the Parquet scan.
+    """Topic columns of each response row side by side.
+
+    ``groups`` picks the column groups besides the transit columns: any of
+    ``access``, ``age`` and ``weights``.  Without ``routes`` the transit
+    columns are left out (and no join runs).  With ``reject_ambiguous`` a
+    used route with several dimension rows fails the job instead of
+    repeating the response; weighted tables need that.  Catalyst prunes
+    whatever a query does not use, down to the Parquet scan.
     """
+    builders = {"access": access_egress_columns, "age": age_columns, "weights": weight_columns}
     cols: dict[str, Column] = {}
-    cols.update(access_egress_columns(spec))
-    cols.update(age_columns(spec))
-    cols.update(weight_columns(spec))
+    for group in groups:
+        cols.update(builders[group](spec))
     base = loaded
     lead = ["ID"]
     if routes is not None:

@@ -47,7 +47,7 @@ def report_stream(
     loaded = load_responses(reader.parquet(source), spec)
     t = TOPICS[topic]
     routes = routes_dimension(network) if t.needs_routes else None
-    rows = topic_rows(loaded, spec, routes, reject_ambiguous=True)
+    rows = topic_rows(loaded, spec, routes, reject_ambiguous=True, groups=t.groups)
     state = key_aggregates(rows, t.key, DEFAULT_WEIGHTS, t.complete_over)
     levels = topic_levels(topic, spec)
     include_empty = shows_empty_levels(topic, spec)
