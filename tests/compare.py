@@ -14,6 +14,8 @@ ABS_TOL = 1e-9
 
 
 def _plain(value):
+    if isinstance(value, dict):
+        return tuple(_plain(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_plain(v) for v in value)
     if hasattr(value, "asDict"):

@@ -49,3 +49,25 @@ def test_save_wave_writes_six_tables_and_a_newer_run_replaces_them(spark, data_d
     save_wave(tables.responses(2015), tables.network(), WAVE_2015, out)
     runs = complete_runs(spark, out, "_COMPLETE")
     assert len(runs) == 2 and runs[0] == first[0]
+
+
+def test_saved_wave_tables_equal_their_queries(spark, data_dir, scratch):
+    from farebox.plans.oracles import oracle_queries
+    from tests.compare import assert_same_rows, duckdb_rows, spark_rows
+
+    folder = str(data_dir / "sf0.01")
+    tables = SurveyFolder(spark, folder)
+    save_wave(tables.responses(2015), tables.network(), WAVE_2015, f"{scratch}/wave")
+    saved = saved_wave_tables(spark, f"{scratch}/wave")
+    oracles = oracle_queries()
+    for table, query in [
+        ("routes", "routes_dimension"),
+        ("results", "load_responses_2015"),
+        ("transit_mode", "transit_mode_2015"),
+        ("access_egress_mode", "access_egress_2015"),
+        ("age", "age_2015"),
+        ("weights", "weights_2015"),
+    ]:
+        columns, expected = duckdb_rows(oracles[query], folder)
+        assert saved[table].columns == columns
+        assert_same_rows(spark_rows(saved[table]), expected)
