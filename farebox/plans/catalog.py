@@ -9,27 +9,53 @@ saving) place their output under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.functions.parse import first_timestamp
 from farebox.operators.charts import chart_series
 from farebox.operators.compare import compare_waves
 from farebox.operators.display import format_report
 from farebox.operators.frequency import DEFAULT_WEIGHTS, frequency_table
-from farebox.operators.lookup import routes_dimension
-from farebox.operators.recode import build_codebook, check_variables, codebook_levels
-from farebox.plans.reports import TOPICS, report_pack, topic_levels, wave_report
+from farebox.operators.lookup import routes_dimension, routes_for_display
+from farebox.operators.quality import (
+    codebook_conflicts as find_codebook_conflicts,
+    completeness,
+    dimension_conflicts,
+    repeated_ids,
+    route_counts,
+    unknown_codes,
+    unlisted_answers,
+)
+from farebox.operators.quality import unmatched_routes as find_unmatched_routes
+from farebox.operators.recode import build_codebook, codebook_levels
+from farebox.plans.jobs import extract_script, save_wave, stage_responses
+from farebox.plans.reports import TOPICS, report_pack, wave_report
 from farebox.plans.topics import (
     DECODED_ANSWERS,
+    TOPIC_COLUMNS,
     access_egress_table,
     age_table,
     decoded_table,
+    route_column,
+    script_age_columns,
     script_age_table,
     script_route_table,
     topic_rows,
     transit_mode_table,
+    weight_columns,
     weights_table,
     with_decoded,
 )
-from farebox.plans.waves import ABM_ACCESS_CLASSES, AGE_BANDS, TRANSIT_MODES, WAVES, WAVE_2023
+from farebox.plans.waves import (
+    ABM_ACCESS_CLASSES,
+    AGE_BANDS,
+    LIFE_STAGES,
+    SCRIPT_AGE_BANDS,
+    TRANSIT_MODES,
+    WAVE_2023,
+    WAVES,
+)
+from farebox.sources.publish import source_tag, work_location
 from farebox.sources.responses import load_responses
 from farebox.sources.tables import SurveyFolder
 
@@ -65,8 +91,6 @@ def routes(spark: SparkSession, folder: str) -> DataFrame:
     Displayed with the network routes ascending and the supplement after
     them in its listed order.
     """
-    from farebox.operators.lookup import routes_for_display
-
     return routes_for_display(SurveyFolder(spark, folder).network())
 
 
@@ -209,7 +233,6 @@ def report_pack_2023(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _script_age_report(spark: SparkSession, folder: str, key: str, levels) -> DataFrame:
-    from farebox.plans.topics import script_age_columns, weight_columns
 
     loaded = _loaded(spark, folder, 2023)
     cols = {**script_age_columns(), **weight_columns(WAVE_2023)}
@@ -220,19 +243,16 @@ def _script_age_report(spark: SparkSession, folder: str, key: str, levels) -> Da
 
 
 def report_script_age_2023(spark: SparkSession, folder: str) -> DataFrame:
-    from farebox.plans.waves import SCRIPT_AGE_BANDS
 
     return _script_age_report(spark, folder, "hhts_age", SCRIPT_AGE_BANDS)
 
 
 def report_script_life_stage_2023(spark: SparkSession, folder: str) -> DataFrame:
-    from farebox.plans.waves import LIFE_STAGES
 
     return _script_age_report(spark, folder, "yas", LIFE_STAGES)
 
 
 def _decoded_report(spark: SparkSession, folder: str, key: str, topic: tuple[str, ...]) -> DataFrame:
-    from farebox.plans.topics import weight_columns
 
     loaded = _loaded(spark, folder, 2023)
     book = _codebook(spark, folder)
@@ -347,8 +367,6 @@ def compare_age_waves(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_response_ids(spark: SparkSession, folder: str) -> DataFrame:
     """IDs on more than one row per wave, telling exact repeats from conflicts."""
-    from farebox.operators.quality import repeated_ids
-
     return repeated_ids(_loaded(spark, folder, 2015), 2015).unionByName(
         repeated_ids(_loaded(spark, folder, 2023), 2023)
     )
@@ -356,9 +374,6 @@ def duplicate_response_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_dimension_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Routes with several dimension rows, and how many responses name them."""
-    from farebox.operators.quality import dimension_conflicts, route_counts
-    from farebox.plans.topics import route_column
-
     usage = {}
     for year in (2015, 2023):
         parsed = _loaded(spark, folder, year).select(route_column(WAVES[year]).alias("route"))
@@ -368,9 +383,6 @@ def route_dimension_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Surveyed routes without a mode from the dimension, per wave."""
-    from farebox.operators.quality import unmatched_routes as unmatched
-    from farebox.plans.topics import route_column, weight_columns
-
     routes_df = _routes(spark, folder)
     parts = []
     for year in (2015, 2023):
@@ -379,14 +391,12 @@ def unmatched_routes(spark: SparkSession, folder: str) -> DataFrame:
             route_column(spec).alias("route"),
             weight_columns(spec)["unlinked_weight"].alias("unlinked_weight"),
         )
-        parts.append(unmatched(rows, routes_df, year))
+        parts.append(find_unmatched_routes(rows, routes_df, year))
     return parts[0].unionByName(parts[1])
 
 
 def unlisted_mode_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Access and egress answers that match no declared level, per wave and column."""
-    from farebox.operators.quality import unlisted_answers
-
     parts = []
     for year in (2015, 2023):
         spec = WAVES[year]
@@ -402,11 +412,6 @@ def unlisted_mode_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 def unparsed_dates_2015(spark: SparkSession, folder: str) -> DataFrame:
     """2015 date texts that are no date, with their responses and weight."""
-    from pyspark.sql import functions as F
-
-    from farebox.functions.parse import first_timestamp
-    from farebox.plans.topics import weight_columns
-
     spec = WAVES[2015]
     loaded = _loaded(spark, folder, 2015)
     parsed = first_timestamp(F.col(spec.date_column), spec.date_formats, False, spec.date_column)
@@ -423,17 +428,12 @@ def unparsed_dates_2015(spark: SparkSession, folder: str) -> DataFrame:
 
 def unknown_codes_2023(spark: SparkSession, folder: str) -> DataFrame:
     """Coded 2023 answers that the data dictionary does not decode."""
-    from farebox.operators.quality import unknown_codes
-
     coded = {c: c[: -len("_CODE")] for c in WAVE_2023.coded_columns}
     return unknown_codes(_loaded(spark, folder, 2023), _codebook(spark, folder), coded)
 
 
 def topic_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Filled rows and weight per derived column and wave."""
-    from farebox.operators.quality import completeness
-    from farebox.plans.topics import TOPIC_COLUMNS
-
     routes_df = _routes(spark, folder)
     parts = []
     for year in (2015, 2023):
@@ -444,9 +444,7 @@ def topic_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 def codebook_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Dictionary fields that list one code or one label twice."""
-    from farebox.operators.quality import codebook_conflicts as conflicts
-
-    return conflicts(_codebook(spark, folder))
+    return find_codebook_conflicts(_codebook(spark, folder))
 
 
 # --- jobs that write ------------------------------------------------------------------
@@ -454,9 +452,6 @@ def codebook_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def wave_2015_save(spark: SparkSession, folder: str) -> DataFrame:
     """Write the 2015 wave's six tables under the session's shared folder."""
-    from farebox.plans.jobs import save_wave
-    from farebox.sources.publish import source_tag, work_location
-
     tables = SurveyFolder(spark, folder)
     output = work_location(spark, "waves", f"2015-{source_tag(tables.path('responses_2015'))}")
     return save_wave(tables.responses(2015), tables.network(), WAVES[2015], output)
@@ -464,33 +459,24 @@ def wave_2015_save(spark: SparkSession, folder: str) -> DataFrame:
 
 def wave_2023_save(spark: SparkSession, folder: str) -> DataFrame:
     """Write the 2023 wave's six tables under the session's shared folder."""
-    from farebox.plans.jobs import save_wave
-    from farebox.sources.publish import source_tag, work_location
-
     tables = SurveyFolder(spark, folder)
     output = work_location(spark, "waves", f"2023-{source_tag(tables.path('responses_2023'))}")
     return save_wave(tables.responses(2023), tables.network(), WAVES[2023], output)
 
 
 def _staging_for(spark: SparkSession, tables: SurveyFolder) -> str:
-    from farebox.sources.publish import source_tag, work_location
 
     return work_location(spark, "staged", f"responses_2023-{source_tag(tables.path('responses_2023'))}")
 
 
 def stage_responses_2023(spark: SparkSession, folder: str) -> DataFrame:
     """The loaded 2023 responses, staged once per source and read from the copy."""
-    from farebox.plans.jobs import stage_responses
-
     tables = SurveyFolder(spark, folder)
     return stage_responses(tables.responses(2023), _staging_for(spark, tables))
 
 
 def script_extract_2023(spark: SparkSession, folder: str) -> DataFrame:
     """The script job's wide table, written under the session's shared folder."""
-    from farebox.plans.jobs import extract_script
-    from farebox.sources.publish import source_tag, work_location
-
     tables = SurveyFolder(spark, folder)
     output = work_location(spark, "script", f"wide-{source_tag(tables.path('responses_2023'))}")
     return extract_script(
@@ -508,10 +494,6 @@ def report_trip_purpose_2015(spark: SparkSession, folder: str) -> DataFrame:
     purposes that occur, in ascending order; a valid row needs a purpose and
     both weights.
     """
-    from pyspark.sql import functions as F
-
-    from farebox.plans.topics import weight_columns
-
     spec = WAVES[2015]
     weights = weight_columns(spec)
     rows = _loaded(spark, folder, 2015).select(
@@ -522,6 +504,4 @@ def report_trip_purpose_2015(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_life_stage_waves(spark: SparkSession, folder: str) -> DataFrame:
     """Youth, adult and senior shares of both waves side by side."""
-    from farebox.plans.waves import LIFE_STAGES
-
     return compare_waves(report_life_stage_2015(spark, folder), report_life_stage_2023(spark, folder), LIFE_STAGES)
