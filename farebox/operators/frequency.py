@@ -4,8 +4,8 @@ One grouped aggregation reads the input once: per key value it counts rows,
 complete rows and sums each weight.  Spark computes it as a partial
 aggregation on every partition before the shuffle, so only one small row per
 key value and partition crosses the network, however large or skewed the
-input is.  Everything after that works on a few dozen rows: zero seeds, an
-unpartitioned window for the totals, and an ``explode`` that turns the
+input is.  Everything after that works on a few dozen rows per page: zero
+seeds, a window per page for the totals, and an ``explode`` that turns the
 null-key row into the two footer rows.
 
 Populations, per row kind:
@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,13 +42,6 @@ TOTAL = "Total"
 Levels = Sequence[str] | DataFrame | None
 
 
-def frequency_columns(weights: Sequence[str] = DEFAULT_WEIGHTS) -> list[str]:
-    cols = ["ordinal", "label", "unweighted_count", "unweighted_percent"]
-    for w in weights:
-        cols += [f"{w}_count", f"{w}_percent"]
-    return cols
-
-
 def all_present(columns: Sequence[str]) -> Column:
     """True where every column is non-null.
 
