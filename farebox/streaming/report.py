@@ -6,7 +6,8 @@ weight sums.  That state lives in Spark's state store and is checkpointed
 with every batch, so a restart continues from the last committed batch
 without losing or recounting a row.  After each batch the full state (a
 handful of rows) is turned into the report and published as a new complete
-run; readers take the newest one.
+run; readers take the newest one.  Earlier runs stay where they are (one
+small file each); the storage's retention rules decide how long.
 """
 
 from __future__ import annotations
