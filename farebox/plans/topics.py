@@ -27,6 +27,7 @@ from farebox.functions.parse import (
 from farebox.operators.lookup import attach_mode
 from farebox.operators.recode import check_variables, decode
 from farebox.plans.waves import (
+    ABM_ACCESS_CLASSES,
     AGE_BAND_UPPER_BOUNDS,
     AGE_BANDS,
     LIFE_STAGE_UPPER_BOUNDS,
@@ -34,17 +35,51 @@ from farebox.plans.waves import (
     SCRIPT_AGE_BANDS,
     SCRIPT_AGE_EDGES,
     SCRIPT_LIFE_STAGE_EDGES,
+    TRANSIT_MODES,
     WAVE_2023,
     WaveSpec,
 )
 
 TRANSIT_COLUMNS = ("route", "transit_mode")
+LEVELS_KEY = "levels"
 ACCESS_COLUMNS = ("access_mode", "egress_mode", "access_mode_abm")
 AGE_COLUMNS = ("age", "age_category", "age_yas")
 WEIGHT_COLUMNS = ("unlinked_weight", "linked_weight")
 TOPIC_COLUMNS = ("ID",) + TRANSIT_COLUMNS + ACCESS_COLUMNS + AGE_COLUMNS + WEIGHT_COLUMNS
 
 
+def category_levels_of(spec: WaveSpec) -> dict[str, tuple[str, ...]]:
+    """Ordered levels of each categorical topic column of a wave."""
+    return {
+        "transit_mode": TRANSIT_MODES,
+        "mode": TRANSIT_MODES,
+        "access_mode": spec.access_levels,
+        "egress_mode": spec.egress_levels,
+        "access_mode_abm": ABM_ACCESS_CLASSES,
+        "age_category": AGE_BANDS,
+        "age_yas": LIFE_STAGES,
+        "hhts_age": SCRIPT_AGE_BANDS,
+        "yas": LIFE_STAGES,
+    }
+
+
+def named(column: Column, name: str, spec: WaveSpec) -> Column:
+    """``column`` named ``name``; a categorical column carries its level order.
+
+    Spark has no ordered category type, so the levels travel as column
+    metadata (``{"levels": [...]}``), which Parquet keeps across writes.
+    """
+    levels = category_levels_of(spec).get(name)
+    if levels is None:
+        return column.alias(name)
+    return column.alias(name, metadata={LEVELS_KEY: list(levels)})
+
+
+def category_levels(df: DataFrame, column: str) -> list[str] | None:
+    """The level order stored on a categorical column, if any."""
+    return df.schema[column].metadata.get(LEVELS_KEY)
+
+
 def route_column(spec: WaveSpec) -> Column:
     """The surveyed route number; a code the wave's parser rejects fails the job."""
     return spec.parse_route(F.col(spec.route_column)).column()
@@ -102,25 +137,26 @@ def weight_columns(spec: WaveSpec) -> dict[str, Column]:
     }
 
 
-def _select(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    return df.select("ID", *[c.alias(n) for n, c in columns.items()])
+def _select(df: DataFrame, columns: dict[str, Column], spec: WaveSpec) -> DataFrame:
+    return df.select("ID", *[named(c, n, spec) for n, c in columns.items()])
 
 
 def transit_mode_table(loaded: DataFrame, routes: DataFrame, spec: WaveSpec) -> DataFrame:
     """``ID, route, transit_mode``; a route with k dimension rows gives k rows."""
-    return with_transit_mode(loaded, routes, spec).select("ID", "route", "transit_mode")
+    rows = with_transit_mode(loaded, routes, spec)
+    return rows.select("ID", "route", named(F.col("transit_mode"), "transit_mode", spec))
 
 
 def access_egress_table(loaded: DataFrame, spec: WaveSpec) -> DataFrame:
-    return _select(loaded, access_egress_columns(spec))
+    return _select(loaded, access_egress_columns(spec), spec)
 
 
 def age_table(loaded: DataFrame, spec: WaveSpec) -> DataFrame:
-    return _select(loaded, age_columns(spec))
+    return _select(loaded, age_columns(spec), spec)
 
 
 def weights_table(loaded: DataFrame, spec: WaveSpec) -> DataFrame:
-    return _select(loaded, weight_columns(spec))
+    return _select(loaded, weight_columns(spec), spec)
 
 
 def topic_rows(
@@ -147,8 +183,8 @@ def topic_rows(
     lead = ["ID"]
     if routes is not None:
         base = with_transit_mode(loaded, routes, spec, reject_ambiguous)
-        lead += ["route", "transit_mode"]
-    return base.select(*lead, *[c.alias(n) for n, c in cols.items()])
+        lead += ["route", named(F.col("transit_mode"), "transit_mode", spec)]
+    return base.select(*lead, *[named(c, n, spec) for n, c in cols.items()])
 
 
 # ---------------------------------------------------------------------------
@@ -158,7 +194,7 @@ def topic_rows(
 def script_route_table(loaded: DataFrame, routes: DataFrame) -> DataFrame:
     """``ID, route, mode``; a used route with several dimension rows fails."""
     rows = with_transit_mode(loaded, routes, WAVE_2023, reject_ambiguous=True, out="mode")
-    return rows.select("ID", "route", "mode")
+    return rows.select("ID", "route", named(F.col("mode"), "mode", WAVE_2023))
 
 
 def script_age_columns() -> dict[str, Column]:
@@ -180,7 +216,7 @@ def script_age_columns() -> dict[str, Column]:
 
 
 def script_age_table(loaded: DataFrame) -> DataFrame:
-    return _select(loaded, script_age_columns())
+    return _select(loaded, script_age_columns(), WAVE_2023)
 
 
 # Decoded answers of the script: output column → (code column, variable).

@@ -143,3 +143,16 @@ def test_loading_fails_early_on_a_missing_column(spark):
     raw = _responses(spark, WAVE_2023, [{"ID": "1"}]).drop("YEAR_BORN")
     with pytest.raises(ValueError, match="YEAR_BORN"):
         load_responses(raw, WAVE_2023)
+
+
+def test_categorical_columns_carry_their_level_order_through_parquet(spark, data_dir, scratch):
+    from farebox.plans.topics import category_levels
+    from farebox.plans.waves import ACCESS_LEVELS_2015, AGE_BANDS
+    from farebox.sources.tables import SurveyFolder
+
+    loaded = load_responses(SurveyFolder(spark, str(data_dir / "sf0.001")).responses(2015), WAVE_2015)
+    age_table(loaded, WAVE_2015).write.parquet(f"{scratch}/age")
+    access_egress_table(loaded, WAVE_2015).write.parquet(f"{scratch}/access")
+    assert category_levels(spark.read.parquet(f"{scratch}/age"), "age_category") == list(AGE_BANDS)
+    assert category_levels(spark.read.parquet(f"{scratch}/access"), "access_mode") == list(ACCESS_LEVELS_2015)
+    assert category_levels(spark.read.parquet(f"{scratch}/age"), "age") is None
