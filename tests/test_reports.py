@@ -71,3 +71,17 @@ def test_route_report_ranks_routes_by_number(spark, data_dir):
     assert [r["ordinal"] for r in sorted(levels, key=lambda r: r["ordinal"])] == list(range(1, len(levels) + 1))
     footer = {r["label"]: r["ordinal"] for r in rows if r["label"] in ("Total valid", "Total")}
     assert footer == {"Total valid": len(levels) + 1, "Total": len(levels) + 2}
+
+
+@pytest.mark.parametrize("name", ["report_transit_mode_2023", "report_route_2015", "report_income_2023"])
+def test_reports_do_not_depend_on_shuffle_partitions(spark, data_dir, name):
+    folder = str(data_dir / "sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for partitions in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append(spark_rows(getattr(catalog, name)(spark, folder)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(results[0], results[1])
