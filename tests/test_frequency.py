@@ -122,5 +122,7 @@ def test_matches_brute_force_whatever_the_partitioning(spark, rows, partitions):
     got = _table(spark, rows, levels=levels, partitions=partitions)
     want = _brute_force(rows, levels)
     assert set(got) == set(want)
+    level_total = sum(v[2] for k, v in got.items() if k not in ("Total valid", "Total"))
+    assert got["Total valid"][2] <= level_total <= got["Total"][2]
     for label, expected in want.items():
         assert all(_same(a, b) for a, b in zip(got[label], expected)), (label, got[label], expected)
