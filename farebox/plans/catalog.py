@@ -505,3 +505,40 @@ def report_trip_purpose_2015(spark: SparkSession, folder: str) -> DataFrame:
 def compare_life_stage_waves(spark: SparkSession, folder: str) -> DataFrame:
     """Youth, adult and senior shares of both waves side by side."""
     return compare_waves(report_life_stage_2015(spark, folder), report_life_stage_2023(spark, folder), LIFE_STAGES)
+
+
+def report_survey_language_2023(spark: SparkSession, folder: str) -> DataFrame:
+    """2023 riders by interview language as recorded, with both weights.
+
+    Languages are listed as they occur, ascending; a valid row needs a
+    language and both weights.
+    """
+    rows = _loaded(spark, folder, 2023).select(
+        F.col("SURVEY_LANGUAGE").alias("survey_language"),
+        *[c.alias(n) for n, c in weight_columns(WAVE_2023).items()],
+    )
+    return frequency_table(rows, "survey_language", None, DEFAULT_WEIGHTS, ("survey_language",) + DEFAULT_WEIGHTS)
+
+
+def _interview_month_report(spark: SparkSession, folder: str, year: int) -> DataFrame:
+    spec = WAVES[year]
+    stamp = first_timestamp(F.col(spec.date_column), spec.date_formats, spec.strict_dates, spec.date_column)
+    rows = _loaded(spark, folder, year).select(
+        F.date_format(stamp.column(), "yyyy-MM").alias("interview_month"),
+        *[c.alias(n) for n, c in weight_columns(spec).items()],
+    )
+    return frequency_table(rows, "interview_month", None, DEFAULT_WEIGHTS, ("interview_month",) + DEFAULT_WEIGHTS)
+
+
+def report_interview_month_2015(spark: SparkSession, folder: str) -> DataFrame:
+    """2015 riders by interview month (``yyyy-MM``), showing fieldwork and late interviews.
+
+    Dates are read as in the 2015 age topic; unreadable dates count as a
+    missing month.
+    """
+    return _interview_month_report(spark, folder, 2015)
+
+
+def report_interview_month_2023(spark: SparkSession, folder: str) -> DataFrame:
+    """2023 riders by interview month (``yyyy-MM``); an unreadable date fails the job."""
+    return _interview_month_report(spark, folder, 2023)
