@@ -5,7 +5,10 @@ decoded on the executors: ``binaryFile`` lists and reads the files (one row
 per file, spread over tasks) and ``mapInPandas`` turns each file into sheet
 rows, emitted in bounded batches.  A workbook is a zip archive and cannot be
 split, so the parallelism is one task per file; a folder of many workbooks
-spreads over the whole cluster.
+spreads over the whole cluster.  The file source packs files into tasks up
+to ``spark.sql.files.maxPartitionBytes``, which bounds the bytes one task
+holds at a time, and decoded rows leave the task in batches of
+``batch_rows``.
 
 Output rows: ``(workbook, sheet, sheet_row, cells)`` where ``sheet_row`` is
 the row number in the sheet (the header is row 1) and ``cells`` maps each
