@@ -32,6 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.functions.missing import sql_string
 from farebox.operators.literal import literal_table
 from farebox.operators.lookup import bounded_broadcast
 
@@ -91,16 +92,20 @@ class Page:
     key_required: bool = True
 
 
-def _row(ordinal, label, count, count_share, parts, weights) -> Column:
+def _row_sql(ordinal: str, label: str, count: str, share: str, parts, weights) -> str:
+    """One output row as a SQL ``named_struct`` over the finished columns."""
     fields = [
-        ordinal.cast("int").alias("ordinal"),
-        label.cast("string").alias("label"),
-        count.cast("bigint").alias("unweighted_count"),
-        count_share.cast("double").alias("unweighted_percent"),
+        f"'ordinal', CAST({ordinal} AS INT)",
+        f"'label', CAST({label} AS STRING)",
+        f"'unweighted_count', CAST({count} AS BIGINT)",
+        f"'unweighted_percent', CAST({share} AS DOUBLE)",
     ]
-    for w, (value, share) in zip(weights, parts):
-        fields += [value.cast("double").alias(f"{w}_count"), share.cast("double").alias(f"{w}_percent")]
-    return F.struct(*fields)
+    for w, (value, value_share) in zip(weights, parts):
+        fields += [
+            f"{sql_string(w + '_count')}, CAST({value} AS DOUBLE)",
+            f"{sql_string(w + '_percent')}, CAST({value_share} AS DOUBLE)",
+        ]
+    return "named_struct(" + ", ".join(fields) + ")"
 
 
 def finish_pages(
@@ -208,69 +213,59 @@ def finish_pages(
             )
         )
 
-    page = Window.partitionBy("report")
-    has_key = F.col("ordinal").isNotNull()
+    # The finishing projections are written as SQL expressions: each is one
+    # call into the JVM however many columns it builds.
+    page = "OVER (PARTITION BY report)"
     totals = [
-        F.sum("rows").over(page).alias("all_rows"),
-        F.sum(F.when(has_key, F.col("rows"))).over(page).alias("key_rows"),
-        F.sum("complete_rows").over(page).alias("all_complete"),
-        F.max("ordinal").over(page).alias("n_levels"),
+        f"sum(rows) {page} AS all_rows",
+        f"sum(CASE WHEN ordinal IS NOT NULL THEN rows END) {page} AS key_rows",
+        f"sum(complete_rows) {page} AS all_complete",
+        f"max(ordinal) {page} AS n_levels",
     ]
     for s in sums:
         totals += [
-            F.sum(s).over(page).alias(f"all_{s}"),
-            F.sum(F.when(has_key, F.col(s))).over(page).alias(f"key_{s}"),
+            f"sum({s}) {page} AS all_{s}",
+            f"sum(CASE WHEN ordinal IS NOT NULL THEN {s} END) {page} AS key_{s}",
         ]
-    with_totals = combined.select("*", *totals)
-    level = Window.partitionBy("report", "ordinal", "label")
-    per = with_totals.select(
-        "report",
-        "ordinal",
-        "label",
-        "emits",
-        *[F.sum(m).over(level).alias(m) for m in measures],
-        *[c for c in with_totals.columns if c.startswith(("all_", "key_")) or c == "n_levels"],
+    with_totals = combined.selectExpr("*", *totals)
+    level = "OVER (PARTITION BY report, ordinal, label)"
+    carried = [c for c in with_totals.columns if c.startswith(("all_", "key_")) or c == "n_levels"]
+    per = with_totals.selectExpr(
+        "report", "ordinal", "label", "emits", *[f"sum({m}) {level} AS {m}" for m in measures], *carried
     )
 
-    n_levels = F.coalesce(F.col("n_levels"), F.lit(0))
-    level_row = _row(
-        F.col("ordinal"),
-        F.col("label"),
-        F.col("rows"),
-        F.try_divide(F.col("rows"), F.col("key_rows")),
-        [(F.col(s), F.try_divide(F.col(s), F.col(f"key_{s}"))) for s in sums],
+    level_row = _row_sql(
+        "ordinal",
+        "label",
+        "rows",
+        "try_divide(rows, key_rows)",
+        [(s, f"try_divide({s}, key_{s})") for s in sums],
         weights,
     )
-    valid_row = _row(
-        n_levels + 1,
-        F.lit(TOTAL_VALID),
-        F.col("all_complete"),
-        F.try_divide(F.col("all_complete"), F.col("all_rows")),
-        [
-            (
-                F.coalesce(F.col(f"key_{s}"), F.lit(0.0)),
-                F.try_divide(F.coalesce(F.col(f"key_{s}"), F.lit(0.0)), F.col(f"all_{s}")),
-            )
-            for s in sums
-        ],
+    valid_row = _row_sql(
+        "coalesce(n_levels, 0) + 1",
+        sql_string(TOTAL_VALID),
+        "all_complete",
+        "try_divide(all_complete, all_rows)",
+        [(f"coalesce(key_{s}, 0D)", f"try_divide(coalesce(key_{s}, 0D), all_{s})") for s in sums],
         weights,
     )
-    total_row = _row(
-        n_levels + 2,
-        F.lit(TOTAL),
-        F.col("all_rows"),
-        F.lit(None),
-        [(F.col(f"all_{s}"), F.lit(None)) for s in sums],
+    total_row = _row_sql(
+        "coalesce(n_levels, 0) + 2",
+        sql_string(TOTAL),
+        "all_rows",
+        "NULL",
+        [(f"all_{s}", "NULL") for s in sums],
         weights,
     )
     show_empty = [p.name for p in pages if p.include_empty]
-    shown = (F.col("rows") > 0) | (F.col("report").isin(*show_empty) if show_empty else F.lit(False))
-    keep = F.col("emits") & (~has_key | shown)
-    out = per.where(keep).select(
+    shown = "rows > 0"
+    if show_empty:
+        shown += " OR report IN (" + ", ".join(sql_string(n) for n in show_empty) + ")"
+    out = per.where(f"emits AND (ordinal IS NULL OR {shown})").selectExpr(
         "report",
-        F.explode(
-            F.when(has_key, F.array(level_row)).otherwise(F.array(valid_row, total_row))
-        ).alias("r"),
+        f"explode(CASE WHEN ordinal IS NOT NULL THEN array({level_row}) "
+        f"ELSE array({valid_row}, {total_row}) END) AS r",
     ).select("report", "r.*")
     return out.orderBy("report", "ordinal") if order else out
 
