@@ -32,12 +32,24 @@ class SurveyFolder:
         return self.table(RESPONSES[year])
 
     def network(self) -> DataFrame:
+        """The route network: ``route_network.parquet``, or else ``route_network.csv``."""
+        parquet = self.path(ROUTE_NETWORK)
+        if not _exists(self.spark, parquet):
+            csv = f"{self.folder.rstrip('/')}/{ROUTE_NETWORK}.csv"
+            if _exists(self.spark, csv):
+                return read_route_network(self.spark, csv)
         return self.table(ROUTE_NETWORK)
 
     def dictionary(self) -> DataFrame:
         return self.table(DATA_DICTIONARY)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_route_network(spark: SparkSession, path: str) -> DataFrame:
     """The route network export from CSV (with header) or Parquet.
 

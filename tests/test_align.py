@@ -57,3 +57,15 @@ def test_lookup_keeps_the_row_count_when_routes_are_unique(spark):
     assert sorted((r["route"] or 0, r["transit_mode"] or "") for r in out.collect()) == [
         (0, ""), (1, "Local"), (1, "Local"), (2, "LRT"), (3, "")
     ]
+
+
+def test_catalog_reads_a_csv_network_when_no_parquet_copy_exists(spark, data_dir, scratch):
+    from farebox.plans import catalog
+    from tests.compare import assert_same_rows, spark_rows
+
+    source = SurveyFolder(spark, str(data_dir / "sf0.001"))
+    source.responses(2023).write.parquet(f"{scratch}/responses_2023.parquet")
+    source.network().write.option("header", True).csv(f"{scratch}/route_network.csv")
+    from_csv = catalog.report_transit_mode_2023(spark, scratch)
+    from_parquet = catalog.report_transit_mode_2023(spark, str(data_dir / "sf0.001"))
+    assert_same_rows(spark_rows(from_csv), spark_rows(from_parquet))
