@@ -41,8 +41,11 @@ def compare_waves(
         spark, [(i + 1, label) for i, label in enumerate(levels)], [("ordinal", "int"), ("label", "string")]
     )
     joined = base
+    # The reports' level rows are small but only known after their
+    # aggregations run, so the join is left to adaptive execution, which
+    # broadcasts them from their measured size.
     for tag, report in zip(tags, (earlier, later)):
-        side = F.broadcast(_level_rows(report, tag))
+        side = _level_rows(report, tag)
         joined = joined.join(side, F.col("label") == F.col(f"label_{tag}"), "left")
     everything = Window.partitionBy()
     out = [F.col("ordinal"), F.col("label")]
