@@ -53,3 +53,20 @@ def test_report_stream_equals_the_batch_report(spark, data_dir, scratch):
         load_responses(folder.responses(2023), WAVE_2023), WAVE_2023, "transit_mode", routes_dimension(folder.network())
     )
     assert_same_rows(spark_rows(latest_report(spark, output)), spark_rows(batch_report))
+
+
+def test_report_stream_of_a_page_with_empty_levels(spark, data_dir, scratch):
+    from farebox.plans.waves import WAVE_2015
+
+    folder = SurveyFolder(spark, str(data_dir / "sf0.001"))
+    pool = f"{scratch}/pool"
+    folder.responses(2015).repartition(3).write.parquet(pool)
+    source, output, checkpoint = f"{scratch}/source", f"{scratch}/report", f"{scratch}/checkpoint"
+    _arrive(sorted(Path(pool).glob("*.parquet")), source)
+    report_stream(
+        spark, source, folder.network(), output, checkpoint, topic="access_abm", spec=WAVE_2015, files_per_batch=1
+    ).awaitTermination()
+    batch_report = wave_report(load_responses(folder.responses(2015), WAVE_2015), WAVE_2015, "access_abm")
+    streamed = latest_report(spark, output)
+    assert streamed.count() == 8
+    assert_same_rows(spark_rows(streamed), spark_rows(batch_report))
