@@ -40,7 +40,8 @@ def report_stream(
 
     ``network`` is read whole (a static side, broadcast into the stream).  A
     used route with several dimension rows fails the query, as in the batch
-    report.
+    report.  ``files_per_batch`` bounds each micro-batch; without it
+    the first batch takes the whole backlog of files at once.
     """
     reader = spark.readStream.schema(response_schema(spec))
     if files_per_batch:

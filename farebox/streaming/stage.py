@@ -32,7 +32,8 @@ def stage_stream(
     Each row gets the missing-value rule and keeps the wave's string
     columns; rows are never deduplicated.  With ``available_now`` the query
     processes what has arrived and stops; otherwise it runs every
-    ``processing_time``.
+    ``processing_time``.  ``files_per_batch`` bounds each micro-batch; without it
+    the first batch takes the whole backlog of files at once.
     """
     reader = spark.readStream.schema(response_schema(spec))
     if files_per_batch:
