@@ -15,16 +15,24 @@ from pyspark.sql import functions as F
 from farebox.operators.lookup import bounded_broadcast
 
 
+def _encoded(value) -> list:
+    """Length-prefixed text of one field: ``<length>:<text>``, ``-1:`` for null."""
+    text = value.cast("string")
+    return [F.coalesce(F.length(text).cast("string"), F.lit("-1")), F.lit(":"), F.coalesce(text, F.lit(""))]
+
+
 def repeated_ids(loaded: DataFrame, wave: int, id_col: str = "ID") -> DataFrame:
     """``(wave, ID, rows, distinct_rows)`` for IDs on two or more rows.
 
     ``distinct_rows`` counts different rows among them over all columns, null
-    equal to null.  Rows are compared through a SHA-256 digest of their JSON
-    form (which names every non-null field), so only the ID and a 32-byte
-    digest are shuffled, not whole answers.  The first aggregation is partial,
-    so an ID or a row repeated very often costs no more than any other.
+    equal to null.  Rows are compared through a SHA-256 digest of an exact
+    encoding (each field as ``<length>:<text>``, length ``-1`` for null, so
+    no two different rows encode alike); only the ID and a 32-byte digest are
+    shuffled, not whole answers, and the encoding stays in generated code.
+    The first aggregation is partial, so an ID or a row repeated very often
+    costs no more than any other.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in loaded.columns])), 256)
+    digest = F.sha2(F.concat(*[part for c in loaded.columns for part in _encoded(F.col(c))]), 256)
     per_row = loaded.groupBy(F.col(id_col).alias("ID"), digest.alias("digest")).agg(
         F.count(F.lit(1)).alias("copies")
     )

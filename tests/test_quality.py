@@ -47,3 +47,13 @@ def test_repeated_ids_tell_exact_copies_from_conflicts(spark):
     )
     got = sorted(tuple(r) for r in repeated_ids(rows, 2023).collect())
     assert got == [(2023, "1", 2, 1), (2023, "2", 2, 2)]
+
+
+def test_row_digest_tells_shifted_text_and_null_from_empty_apart(spark):
+    # Made-up rows that a plain concatenation of fields would confuse.
+    rows = spark.createDataFrame(
+        [("1", "ab", "c"), ("1", "a", "bc"), ("2", "", None), ("2", None, ""), ("3", "1:", "x"), ("3", None, "x")],
+        "ID string, x string, y string",
+    )
+    got = sorted(tuple(r) for r in repeated_ids(rows, 2015).collect())
+    assert got == [(2015, "1", 2, 2), (2015, "2", 2, 2), (2015, "3", 2, 2)]
