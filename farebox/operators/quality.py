@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.lookup import bounded_broadcast
 
 
-def _encoded(value) -> list:
+def _encoded(value: Column) -> list[Column]:
     """Length-prefixed text of one field: ``<length>:<text>``, ``-1:`` for null."""
     text = value.cast("string")
     return [F.coalesce(F.length(text).cast("string"), F.lit("-1")), F.lit(":"), F.coalesce(text, F.lit(""))]
