@@ -2,11 +2,12 @@
 
 Exact: every pair of documents at or above the threshold ends in one group.
 
-1. Each text becomes a set of n-gram hashes under one global order, common
-   n-grams last.  Two sets over the threshold share an n-gram within the first
-   ones of each, so only those few are exchanged, as numbers.
+1. Each text becomes a set of n-gram hashes.  All sets are ordered alike: first
+   the n-grams with a hash below a limit, rarest first, then the others by
+   hash.  Two sets over the threshold share one of their first few n-grams.
+   Since n-grams of one document alone come first, few documents share any.
 2. Documents that share one of them, directly or through others, form a family.
-   All links lie within families, so each text travels to its family once.
+   All links lie within families, so a text travels only if it has one, and once.
 3. A family's sets are stored in a prefix tree.  One walk over the tree counts,
    for all members at once, what they share with the path so far, and drops a
    member where the rest of the branch can't bring it to the threshold.
@@ -22,19 +23,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
 from farebox.llm.shingles import mix, shingle_set
-from farebox.llm.storage import keep
+from farebox.llm.storage import keep, values
 
-#: Documents whose n-grams are counted to tell common ones; this sets the order and never the result.
-ORDER_SAMPLE = 10_000
-#: Common n-grams put last in the order: one megabyte of hashes at most.
-ORDER_SIZE = 1 << 17
 #: N-grams of a family that one task holds.
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 2_000_000
 
 
 def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -48,80 +45,68 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     each.  Other columns are ignored.  An empty table gives an empty result.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    common = _common_shingles(documents, width)
+    limit = int(min(1.0, 0.015 * (100 - percent)) * (1 << 63))
     sets = keep(documents.mapInArrow(
-        lambda batches: _describe(batches, width, percent, common),
-        "doc_id long, n_shingles long, digest binary, prefix array<long>",
+        lambda batches: _describe(batches, width, percent, limit),
+        "doc_id long, n_shingles long, digest binary, node long, needed int, counted int, shingles array<long>",
     ))
-    ids = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    first = sets.where("n_shingles > 0").join(ids, "digest").select("doc_id", "first_id", "prefix")
-
-    postings = (
-        first.where("doc_id = first_id")
-        .select("doc_id", F.explode("prefix").alias("shingle"))
-        .repartition("shingle")
-    )
-    shared = postings.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    families = keep(connected_components(postings.join(shared, "shingle").select("a", F.col("doc_id").alias("b"))))
-
-    links = _join_families(documents, families, sets, width, percent)
-    copies = first.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
-    groups = connected_components(links.union(copies))
+    families = keep(connected_components(_shared_beginnings(sets.where("n_shingles > 0"), limit)))
+    ids = sets.where("n_shingles > 0").groupBy("digest", "node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
+    members = keep(ids.join(families, "node").select(F.col("first_id").alias("doc_id"), "size", F.col("component").alias("family")))
+    copies = sets.select("doc_id", "digest").join(ids, "digest").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
+    groups = connected_components(_join_families(documents, members, width, percent).union(copies))
     return sets.select("doc_id", "n_shingles").join(
         groups.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id")), "doc_id", "left"
     ).withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _common_shingles(documents: DataFrame, width: int) -> np.ndarray:
-    """Hashes of n-grams that recur in a sample of documents, rarest first."""
-    rows = documents.count()
-    if not rows:
-        return np.empty(0, np.uint64)
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                yield pa.record_batch([pa.array(shingle_set(text, width).view(np.int64))], ["shingle"])
-
-    counted = (
-        documents.select("text").sample(min(1.0, ORDER_SAMPLE / rows), seed=11)
-        .mapInArrow(shingles, "shingle long").groupBy("shingle").count().where("count > 2")
-    )
-    top = counted.orderBy(F.desc("count"), "shingle").limit(ORDER_SIZE).select("shingle").toPandas()
-    return top["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
-
+def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int, limit: int) -> Iterator[pa.RecordBatch]:
+    """Each document's set size and digest, and the n-grams that may come first in its set.
 
-def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each document's set size, a digest of its set, and the set's first members in the global order."""
-    by_hash = np.argsort(common)
-    known = common[by_hash]
+    ``node`` is half of the digest and names the set in the search for
+    families.  ``needed`` is how many of the set's first n-grams count, and
+    ``counted`` how many n-grams lie below the hash limit.
+    """
     for batch in batches:
-        sizes, digests, prefixes = [], [], []
-        for text in batch.column(1).to_pylist():
+        rows = []
+        for text in values(batch.column(1)):
             shingles = shingle_set(text, width)
             size = len(shingles)
-            length = size + percent * size // -100 + 1 if size else 0
-            place = np.searchsorted(known, shingles)
-            place[place == len(known)] = 0
-            is_common = known[place] == shingles if len(known) else np.zeros(size, bool)
-            prefix = shingles[~is_common][:length]
-            if len(prefix) < length:
-                ranks = np.sort(by_hash[place[is_common]])[: length - len(prefix)]
-                prefix = np.concatenate((prefix, common[ranks]))
-            sizes.append(size)
-            digests.append(np.array([shingles.sum(), mix(shingles).sum()], np.uint64).tobytes())
-            prefixes.append(prefix.view(np.int64))
+            needed = size + percent * size // -100 + 1 if size else 0
+            counted = int(np.searchsorted(shingles, np.uint64(2 * limit)))
+            digest = np.array([shingles.sum(), mix(shingles).sum()], np.uint64)
+            rows.append((size, digest.tobytes(), int(digest.view(np.int64)[0]), needed, counted, (shingles[: max(needed, counted)] >> np.uint64(1)).view(np.int64)))
+        columns = zip(*rows, strict=True) if rows else [()] * 6
+        types = pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())
         yield pa.record_batch(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "digest", "prefix"],
+            [batch.column(0), *(pa.array(column, kind) for column, kind in zip(columns, types, strict=True))],
+            ["doc_id", "n_shingles", "digest", "node", "needed", "counted", "shingles"],
         )
 
 
-def _join_families(documents: DataFrame, families: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect what is similar within each family."""
-    members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    sized = members.join(sets.select("doc_id", "n_shingles"), "doc_id")
-    blocks = sized.groupBy("family").agg(F.ceil(F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"))
+def _shared_beginnings(sets: DataFrame, limit: int) -> DataFrame:
+    """Edges ``(a, b)`` between sets that share an n-gram among the first ones of both."""
+    postings = sets.select("node", F.explode("shingles").alias("shingle")).repartition("shingle")
+    shared = (
+        postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("often"))
+        .where("low < high").select("shingle", "often")
+    )
+    held = postings.join(shared, "shingle").distinct().withColumn("ranked", F.col("shingle") < limit)
+    order = Window.partitionBy("node", "ranked")
+    lengths = sets.groupBy("node").agg(F.first("needed").alias("needed"), F.first("counted").alias("counted"))
+    first = (
+        held.withColumn("place", F.row_number().over(order.orderBy("often", "shingle")))
+        .withColumn("common", F.count("*").over(order))
+        .join(lengths, "node")
+        .where(~F.col("ranked") | (F.col("counted") - F.col("common") + F.col("place") <= F.col("needed")))
+        .select("node", "shingle")
+    )
+    return first.select(F.min("node").over(Window.partitionBy("shingle")).alias("a"), F.col("node").alias("b"))
+
+
+def _join_families(documents: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect what is similar within each family of ``members(doc_id, size, family)``."""
+    blocks = members.groupBy("family").agg(F.ceil(F.sum("size") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"))
     dealt = (
         members.join(blocks, "family").join(documents, "doc_id")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))

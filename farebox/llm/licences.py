@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.storage import values
+
 #: Phrases that must stand word for word: label and phrase.
 PHRASES = {
     "cc-by": "cc by",
@@ -59,7 +61,7 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in values(batch.column(0)):
                 seen.update(vocabulary.intersection(licence_words(text)))
                 seen[b""] += 1
         yield pa.record_batch([[w.decode() for w in seen], list(seen.values())], ["word", "documents"])
@@ -70,7 +72,7 @@ def scan_licences(documents: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [index.scan(licence_words(text)) for text in batch.column(1).to_pylist()]
+            rows = [index.scan(licence_words(text)) for text in values(batch.column(1))]
             columns = list(zip(*rows, strict=True)) or [()] * len(schema)
             yield pa.record_batch([batch.column(0), *map(pa.array, columns, schema.types)], ["doc_id", *schema.names])
 

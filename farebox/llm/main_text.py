@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.html_blocks import PARAGRAPHS, Block, page_blocks
+from farebox.llm.storage import values
 
 #: Share of a host's pages on which a token of its template must occur.
 TEMPLATE_SHARE = 0.5
@@ -48,7 +49,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             page_ids, urls, html, mains, fixed = batch.columns
             texts = [
                 "\n\n".join(main_blocks(page_blocks(page), main, frozenset(own or ())))
-                for page, main, own in zip(html.to_pylist(), mains.to_pylist(), fixed.to_pylist(), strict=True)
+                for page, main, own in zip(*map(values, (html, mains, fixed)), strict=True)
             ]
             lengths = pa.array([len(text) for text in texts], pa.int64())
             yield pa.record_batch([page_ids, urls, pa.array(texts, pa.string()), lengths], ["page_id", "url", "text", "n_chars"])
@@ -68,7 +69,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
         for batch in batches:
-            for page_id, html, host in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for page_id, html, host in zip(*map(values, batch.columns), strict=True):
                 vectors: dict[int, int] = {}
                 for token, (times, chars) in page_tokens(page_blocks(html)).items():
                     vector = vectors.get(times)

@@ -13,6 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.storage import values
+
 SEQUENCE_TOKENS = 2048
 #: The id that ends each document.
 END_OF_DOCUMENT = 1
@@ -47,7 +49,7 @@ def pack_sequences(documents: DataFrame, tokenizer_file: str | None = None, sequ
         encoder = WordEncoder(definition)
         packer = StreamPacker(encoder.sentence_ends(), sequence_tokens, TaskContext.get().partitionId() << 32)
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for doc_id, text in zip(*map(values, batch.columns), strict=True):
                 packer.add(doc_id, encoder.encode(text or "") + END_OF_DOCUMENT.to_bytes(4, "little"))
                 if packer.waiting >= STRETCH_TOKENS:
                     yield packer.pieces(final=False)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.storage import keep
+from farebox.llm.storage import keep, values
 
 #: Random features, and the ridge penalty per labelled row.
 FEATURES, RIDGE = 256, 1e-4
@@ -113,7 +113,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [text_statistics(text) for text in batch.column(1).to_pylist()]
+        rows = [text_statistics(text) for text in values(batch.column(1))]
         yield pa.record_batch([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "statistics"])
 
 

@@ -7,6 +7,8 @@ import numpy as np
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+#: Runs hashed together, which bounds the memory that a very long text takes.
+_STRETCH = 20_000
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -38,12 +40,16 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, np.uint64)
+    starts = range(0, max(1, len(words) - width + 1), _STRETCH)
+    return np.unique(np.concatenate([_hashes(words[k : k + _STRETCH + width - 1], width) for k in starts]))
+
+
+def _hashes(words: list[bytes], width: int) -> np.ndarray:
+    """Hashes of all runs of words, from differences of one running sum over the bytes."""
     line = np.frombuffer(b" ".join(words) + b" ", np.uint8)
     power, inverse = _power_tables(len(line))
-    prefix = np.zeros(len(line) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[line] * power[: len(line)], out=prefix[1:])
+    running = np.zeros(len(line) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[line] * power[: len(line)], out=running[1:])
     ends = np.flatnonzero(line == 32) + 1
-    starts = np.concatenate(([0], ends[:-1]))
-    count = max(1, len(words) - width + 1)
-    first, last = starts[:count], ends[min(width, len(words)) - 1 :]
-    return np.unique(mix((prefix[last] - prefix[first]) * inverse[first]))
+    starts = np.concatenate(([0], ends[:-1]))[: max(1, len(words) - width + 1)]
+    return mix((running[ends[min(width, len(words)) - 1 :]] - running[starts]) * inverse[starts])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,3 +33,8 @@ def keep(table: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(spark))
     return table.checkpoint()
+
+
+def values(column: pa.Array) -> Iterator:
+    """A column's values one at a time, so that a batch of long texts isn't held twice."""
+    return (value.as_py() for value in column)

@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.storage import keep, shared_folder
+from farebox.llm.storage import keep, shared_folder, values
 
 #: Equal payloads of at least so many bytes are stored once.
 REVISIT_BYTES = 1000
@@ -63,8 +63,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         deflate = zlib.compressobj(1, zlib.DEFLATED, 31)
         with _create(path) as out:
             for batch in batches:
-                for row in batch.to_pylist():
-                    out.write(deflate.compress(_record(**row)))
+                for row in zip(*map(values, batch.columns), strict=True):
+                    out.write(deflate.compress(_record(*row)))
             out.write(deflate.flush())
         yield pa.record_batch([[path]], ["archive"])
 
