@@ -6,6 +6,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ END_OF_DOCUMENT = 1
 SENTENCE_CUT, WORD_CUT = 2, 12
 #: Tokens over which cuts are chosen together.
 STRETCH_TOKENS = 1 << 20
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a Python worker remembers from one task to the next.
+REMEMBERED_WORDS = 1_500_000
 
 _TRAILING = ".,!*$%&#;:?"
 
@@ -46,7 +47,7 @@ def pack_sequences(documents: DataFrame, tokenizer_file: str | None = None, sequ
         definition = file.read()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = word_encoder(definition)
         packer = StreamPacker(encoder.sentence_ends(), sequence_tokens, TaskContext.get().partitionId() << 32)
         for batch in batches:
             for doc_id, text in zip(*map(values, batch.columns), strict=True):
@@ -97,6 +98,12 @@ class WordEncoder:
         return b"".join([known[word] for word in words])
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker, which its next task finds again."""
+    return WordEncoder(definition)
+
+
 def _word_and_marks(word: str) -> tuple[str, str]:
     """A word and the marks after it, which have ids of their own; letters of plain words in lower case."""
     core = word.rstrip(_TRAILING)
