@@ -13,6 +13,7 @@ a null.  Nothing here depends on the session's ANSI setting: casts are
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: A decimal number with an optional exponent; no type suffix, hexadecimal digits or infinity.
+_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_NOT_A_NUMBER = r"^\s*[+-]?[nN][aA][nN]\s*$"
+
+
 def _text(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -74,7 +80,7 @@ def whole_number(text: Column | str, what: str) -> Checked:
     ``1985.0`` gives 1985; ``1985.5`` or text that is no number fails.
     """
     t = _text(text)
-    d = t.try_cast("double")
+    d = F.when(t.rlike(_NUMBER), t.try_cast("double"))
     whole = d.isNotNull() & (F.abs(d) < F.lit(9.0e18)) & (d == F.floor(d))
     return Checked(
         F.when(whole, d.cast("bigint")),
@@ -89,10 +95,10 @@ def decimal_number(text: Column | str, what: str) -> Checked:
     Zero is kept.  Text that is no number fails the job.
     """
     t = _text(text)
-    d = t.try_cast("double")
+    d = F.when(t.rlike(_NUMBER), t.try_cast("double"))
     return Checked(
-        F.nanvl(d, F.lit(None).cast("double")),
-        t.isNotNull() & d.isNull(),
+        d,
+        t.isNotNull() & d.isNull() & ~t.rlike(_NOT_A_NUMBER),
         F.concat(F.lit(f"{what}: not a number: "), shown(t)),
     )
 
@@ -157,6 +163,12 @@ def route_from_token(
     )
 
 
+def _digits(pattern: str) -> str:
+    """The texts that a date pattern stands for: as many digits as letters, one or two for a single letter."""
+    letters = re.sub(r"([a-zA-Z])\1*", lambda run: f"[0-9]{{{len(run[0])}}}" if len(run[0]) > 1 else "[0-9]{1,2}", pattern)
+    return f"^{letters}$"
+
+
 def first_timestamp(
     text: Column | str,
     formats: Sequence[str],
@@ -170,6 +182,6 @@ def first_timestamp(
     it gives null.
     """
     t = _text(text)
-    parsed = F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in formats])
+    parsed = F.coalesce(*[F.when(t.rlike(_digits(f)), F.try_to_timestamp(t, F.lit(f))) for f in formats])
     bad = (t.isNotNull() & parsed.isNull()) if strict else F.lit(False)
     return Checked(parsed, bad, F.concat(F.lit(f"{what}: not a date: "), shown(t)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ def compare_waves(
     earlier: DataFrame,
     later: DataFrame,
     levels: Sequence[str],
+    later_names: Mapping[str, str] | None = None,
     tags: tuple[str, str] = ("2015", "2023"),
 ) -> DataFrame:
     """One row per declared level with both waves' shares and the linked change.
@@ -35,6 +36,8 @@ def compare_waves(
     A level absent from a wave's table gets share 0 where that wave's
     denominator (rows or weight with a key, i.e. the sum of its level rows)
     is non-zero, else null.  ``linked_change`` is later minus earlier.
+    ``later_names`` gives the later wave's name of each level where only
+    some levels are compared; the others still count in the denominators.
     """
     spark = earlier.sparkSession
     base = literal_table(
@@ -46,7 +49,10 @@ def compare_waves(
     # broadcasts them from their measured size.
     for tag, report in zip(tags, (earlier, later)):
         side = _level_rows(report, tag)
-        joined = joined.join(side, F.col("label") == F.col(f"label_{tag}"), "left")
+        name = F.col("label")
+        if later_names and tag == tags[1]:
+            name = F.create_map(*[F.lit(text) for pair in later_names.items() for text in pair])[name]
+        joined = joined.join(side, name == F.col(f"label_{tag}"), "full" if later_names else "left")
     everything = Window.partitionBy()
     out = [F.col("ordinal"), F.col("label")]
     shares = {}
@@ -59,4 +65,4 @@ def compare_waves(
             shares[(name, tag)] = share.cast("double")
             out.append(shares[(name, tag)].alias(f"{name}_{tag}"))
     out.append((shares[("linked_share", tags[1])] - shares[("linked_share", tags[0])]).alias("linked_change"))
-    return joined.select(*out).orderBy("ordinal")
+    return joined.select(*out).where("ordinal IS NOT NULL").orderBy("ordinal")

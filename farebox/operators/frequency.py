@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.missing import sql_string
 from farebox.operators.literal import literal_table
-from farebox.operators.lookup import bounded_broadcast
 
 DEFAULT_WEIGHTS: tuple[str, ...] = ("unlinked_weight", "linked_weight")
 TOTAL_VALID = "Total valid"
@@ -72,7 +71,7 @@ def key_aggregates(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(all_present(complete_over)).alias("complete_rows"),
     ]
-    aggs += [F.sum(F.col(w).cast("double")).alias(f"sum_{i}") for i, w in enumerate(weights)]
+    aggs += [F.coalesce(F.sum(F.col(w).cast("double")), F.lit(0.0)).alias(f"sum_{i}") for i, w in enumerate(weights)]
     return rows.groupBy(F.col(key).alias("key")).agg(*aggs)
 
 
@@ -166,7 +165,7 @@ def finish_pages(
         level_df = level_parts[0]
         for part in level_parts[1:]:
             level_df = level_df.unionByName(part)
-        level_df = bounded_broadcast(level_df) if framed else F.broadcast(level_df)
+        level_df = level_df if framed else F.broadcast(level_df)
         side = level_df.select(
             F.col("report").alias("__report"), F.col("label").alias("__label"), F.col("ordinal").alias("__ordinal")
         )
@@ -267,7 +266,10 @@ def finish_pages(
         f"explode(CASE WHEN ordinal IS NOT NULL THEN array({level_row}) "
         f"ELSE array({valid_row}, {total_row}) END) AS r",
     ).select("report", "r.*")
-    return out.orderBy("report", "ordinal") if order else out
+    if not order:
+        return out
+    # One page's rows already share a partition, so they need no range exchange.
+    return out.coalesce(1).sortWithinPartitions("ordinal") if len(pages) == 1 else out.orderBy("report", "ordinal")
 
 
 def finish_frequency(

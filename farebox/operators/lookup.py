@@ -10,35 +10,6 @@ from farebox.functions.parse import Checked, guarded, route_before_suffix
 from farebox.operators.literal import literal_table
 from farebox.plans.waves import NETWORK_MODE_CODES, SUPPLEMENT_ROUTES
 
-# Largest lookup table that is shipped whole to every executor.  Above it a
-# lookup falls back to a shuffled join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-_counted: dict[tuple[int, int], int] = {}
-
-
-def bounded_count(df: DataFrame, max_rows: int) -> int:
-    """Rows of ``df``, counting no further than ``max_rows + 1``.
-
-    Counts are remembered per session and plan (by semantic hash), so a
-    lookup table used by many queries of one session is counted once.
-    """
-    key = (id(df.sparkSession), df.semanticHash())
-    if key not in _counted:
-        _counted[key] = df.limit(max_rows + 1).count()
-    return _counted[key]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The size is counted, not estimated, so a lookup that grows past the limit
-    is joined by shuffle instead of overflowing executor memory.
-    """
-    return F.broadcast(df) if bounded_count(df, max_rows) <= max_rows else df
-
-
 def _dimension_parts(network: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct network pairs, and the supplement with its listed position."""
     route = route_before_suffix(F.col("Route_Name").cast("string"))
@@ -90,15 +61,15 @@ def attach_mode(
     A route with k dimension rows gives k rows (``reject_ambiguous=False``)
     or fails the job (``True``), which is what tables that add up weights
     need.  Unmatched routes, and matched routes with a null mode, get
-    ``default_mode``.  The dimension is broadcast after its size is checked,
-    so the response rows are never shuffled.
+    ``default_mode``.  Spark broadcasts the dimension while it is small, so
+    the response rows aren't shuffled, and shuffles both if it ever isn't.
     """
     dim = with_dimension_rows(routes).select(
         F.col("route").alias("__route"),
         F.col("mode").alias("__mode"),
         F.col("dimension_rows").alias("__dimension_rows"),
     )
-    joined = rows.join(bounded_broadcast(dim), F.col(route_col) == F.col("__route"), "left")
+    joined = rows.join(dim, F.col(route_col) == F.col("__route"), "left")
     mode: Column = F.col("__mode")
     if default_mode is not None:
         mode = F.coalesce(mode, F.lit(default_mode))

@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.lookup import bounded_broadcast
 
 
 def _encoded(value: Column) -> list[Column]:
@@ -32,7 +31,7 @@ def repeated_ids(loaded: DataFrame, wave: int, id_col: str = "ID") -> DataFrame:
     The first aggregation is partial, so an ID or a row repeated very often
     costs no more than any other.
     """
-    digest = F.sha2(F.concat(*[part for c in loaded.columns for part in _encoded(F.col(c))]), 256)
+    digest = F.unhex(F.sha2(F.concat(*[part for c in loaded.columns for part in _encoded(F.col(c))]), 256))
     per_row = loaded.groupBy(F.col(id_col).alias("ID"), digest.alias("digest")).agg(
         F.count(F.lit(1)).alias("copies")
     )
@@ -93,7 +92,7 @@ def unmatched_routes(
     dim = routes.groupBy(F.col("route").alias("__route")).agg(
         F.count(F.lit(1)).alias("__rows"), F.count("mode").alias("__with_mode")
     )
-    joined = used.join(bounded_broadcast(dim), F.col("route") == F.col("__route"), "left")
+    joined = used.join(dim, F.col("route") == F.col("__route"), "left")
     reason = (
         F.when(F.col("__rows").isNull(), F.lit("absent"))
         .when(F.col("__with_mode") == 0, F.lit("no mode"))
@@ -136,18 +135,6 @@ def unlisted_answers(
     )
 
 
-def unparsed_texts(rows: DataFrame, text_col: str, parsed_col: str, weight_col: str) -> DataFrame:
-    """Distinct non-null texts that did not parse, with rows and weight."""
-    return (
-        rows.where(F.col(text_col).isNotNull() & F.col(parsed_col).isNull())
-        .groupBy(F.col(text_col).alias("date_text"))
-        .agg(
-            F.count(F.lit(1)).alias("responses"),
-            F.coalesce(F.sum(weight_col), F.lit(0.0)).alias("unlinked_weight"),
-        )
-    )
-
-
 def unknown_codes(
     loaded: DataFrame,
     codebook: DataFrame,
@@ -174,7 +161,7 @@ def unknown_codes(
         F.col("variable").alias("__variable"), F.col("value").alias("__value")
     ).distinct()
     cond = (F.col("variable") == F.col("__variable")) & (F.col("code") == F.col("__value"))
-    return counted.join(bounded_broadcast(known), cond, "left_anti")
+    return counted.join(known, cond, "left_anti")
 
 
 def completeness(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.parse import first_timestamp
+from farebox.operators.align import align_on_key
 from farebox.operators.charts import chart_series
 from farebox.operators.compare import compare_waves
 from farebox.operators.display import format_report
@@ -51,6 +52,7 @@ from farebox.plans.waves import (
     AGE_BANDS,
     LIFE_STAGES,
     SCRIPT_AGE_BANDS,
+    SHARED_EGRESS_LEVELS,
     TRANSIT_MODES,
     WAVE_2023,
     WAVES,
@@ -365,6 +367,34 @@ def compare_age_waves(spark: SparkSession, folder: str) -> DataFrame:
 # --- data-quality checks -----------------------------------------------------------
 
 
+def compare_egress_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Egress shares of both waves over the levels that both questionnaires offer."""
+    return compare_waves(
+        report_egress_2015(spark, folder), report_egress_2023(spark, folder), tuple(SHARED_EGRESS_LEVELS), SHARED_EGRESS_LEVELS
+    )
+
+
+def compare_route_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses and boardings by route in both waves; a wave that lacks a route has nulls for it.
+
+    The routes come from the answers alone, so routes that the network lacks
+    are kept and none counts twice.
+    """
+    waves = []
+    for year in (2015, 2023):
+        spec = WAVES[year]
+        rows = _loaded(spark, folder, year).select(
+            route_column(spec).alias("route"), weight_columns(spec)["unlinked_weight"].alias("weight")
+        )
+        waves.append(rows.groupBy("route").agg(
+            F.count(F.lit(1)).alias(f"responses_{year}"), F.coalesce(F.sum("weight"), F.lit(0.0)).alias(f"boardings_{year}")
+        ))
+    return align_on_key(*waves, key="route").select(
+        "route", "responses_2015", "responses_2023", "boardings_2015", "boardings_2023",
+        (F.col("boardings_2023") - F.col("boardings_2015")).alias("boardings_change"),
+    )
+
+
 def duplicate_response_ids(spark: SparkSession, folder: str) -> DataFrame:
     """IDs on more than one row per wave, telling exact repeats from conflicts."""
     return repeated_ids(_loaded(spark, folder, 2015), 2015).unionByName(
@@ -416,14 +446,17 @@ def unparsed_dates_2015(spark: SparkSession, folder: str) -> DataFrame:
     loaded = _loaded(spark, folder, 2015)
     parsed = first_timestamp(F.col(spec.date_column), spec.date_formats, False, spec.date_column)
     unparsed = F.when(F.col(spec.date_column).isNotNull() & parsed.value.isNull(), F.col(spec.date_column))
-    weight = weight_columns(spec)["unlinked_weight"]
-    # Grouping every row (parsed dates fall in one null group) checks every
-    # weight, as the weights table does, in the same single pass.
+    weights = weight_columns(spec)
+    # Grouping every row (parsed dates fall in one null group) checks both
+    # weights of every row, as the weights table does, in the same single pass.
+    weight = F.struct(weights["unlinked_weight"].alias("unlinked"), weights["linked_weight"].alias("linked"))
+    loaded = loaded.withColumn("__weights", weight)
     grouped = loaded.groupBy(unparsed.alias("date_text")).agg(
         F.count(F.lit(1)).alias("responses"),
-        F.coalesce(F.sum(weight), F.lit(0.0)).alias("unlinked_weight"),
+        F.coalesce(F.sum("__weights.unlinked"), F.lit(0.0)).alias("unlinked_weight"),
+        F.count("__weights.linked").alias("__linked"),
     )
-    return grouped.where(F.col("date_text").isNotNull())
+    return grouped.where(F.col("date_text").isNotNull() & (F.col("__linked") >= 0)).drop("__linked")
 
 
 def unknown_codes_2023(spark: SparkSession, folder: str) -> DataFrame:

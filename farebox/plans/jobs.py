@@ -44,7 +44,7 @@ def save_wave(responses: DataFrame, network: DataFrame, spec: WaveSpec, output:
     and written as concurrent jobs.
     The run is marked complete only after all six tables are written.  The
     returned rows (one per ``transit_mode`` row, other topics beside it) are
-    read from the written tables.
+    derived from the written ``results`` and ``routes``.
     """
     spark = responses.sparkSession
     loaded = load_responses(responses, spec)

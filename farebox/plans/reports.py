@@ -134,7 +134,7 @@ def report_pack(
     aggregates = expanded.groupBy("report", "key").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("complete")).alias("complete_rows"),
-        *[F.sum(F.col(w)).alias(f"sum_{i}") for i, w in enumerate(DEFAULT_WEIGHTS)],
+        *[F.coalesce(F.sum(F.col(w)), F.lit(0.0)).alias(f"sum_{i}") for i, w in enumerate(DEFAULT_WEIGHTS)],
     )
     pages = [
         Page(

@@ -25,7 +25,7 @@ from farebox.functions.parse import (
     whole_number,
 )
 from farebox.operators.lookup import attach_mode
-from farebox.operators.recode import check_variables, decode
+from farebox.operators.recode import decode
 from farebox.plans.waves import (
     ABM_ACCESS_CLASSES,
     AGE_BAND_UPPER_BOUNDS,
@@ -229,8 +229,7 @@ DECODED_ANSWERS: dict[str, tuple[str, str]] = {
 
 
 def with_decoded(loaded: DataFrame, codebook: DataFrame, outputs: list[str]) -> DataFrame:
-    """Add decoded answer columns; each is one broadcast lookup join."""
-    check_variables(codebook, [DECODED_ANSWERS[o][1] for o in outputs])
+    """Add decoded answer columns; each is one lookup join."""
     rows = loaded
     for out in outputs:
         code_col, variable = DECODED_ANSWERS[out]

@@ -180,6 +180,17 @@ EGRESS_LEVELS_2023: tuple[str, ...] = (
     "Refused/No Answer",
 )
 
+# Egress levels that both questionnaires offer: 2015 wording and 2023 wording.
+SHARED_EGRESS_LEVELS: dict[str, str] = {
+    "Walk": "Walk",
+    "Be picked up by someone": "Be picked up by someone",
+    "Get in a parked vehicle and drive alone": "Get in a parked vehicle & drive alone",
+    "Get in a parked vehicle and drive/ride with others": "Get in a parked vehicle & drive/ride w/others",
+    "Wheelchair": "Wheelchair",
+    "Skateboard": "Skateboard",
+    "Other": "Other",
+}
+
 # 2023 access level → travel-model access class (Other has none).
 ACCESS_CLASS_2023: Mapping[str, str | None] = {
     "Walk": "Walk to transit",

@@ -44,5 +44,8 @@ def survey_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
+        # Kept as a setting too: Spark adds a folder of its own per session to the
+        # path below, where a later session wouldn't find staged tables.
+        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark

@@ -3,8 +3,8 @@
 from farebox.sources.tables import SurveyFolder, read_route_network
 from farebox.sources.responses import load_responses, check_columns, response_schema
 from farebox.sources.publish import (
-    complete_runs,
-    earliest_complete,
+    elect,
+    elected,
     latest_complete,
     mark_complete,
     new_run_path,
@@ -18,8 +18,8 @@ __all__ = [
     "load_responses",
     "check_columns",
     "response_schema",
-    "complete_runs",
-    "earliest_complete",
+    "elect",
+    "elected",
     "latest_complete",
     "mark_complete",
     "new_run_path",

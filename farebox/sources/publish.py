@@ -2,7 +2,7 @@
 
 Jobs never overwrite or delete: each run writes a new ``run-<time>-<id>``
 folder under a base path and marks it complete last.  Readers take the
-newest complete run (or, for staging, the first one), so a run that is
+newest complete run (or, for staging, the one elected first), so a run that is
 stopped half-way is simply ignored and a retry starts afresh.  This also keeps
 every write safe against lost executors: Spark's output committer only
 publishes finished tasks, and the marker is written after the whole job.
@@ -11,14 +11,19 @@ publishes finished tasks, and the marker is written after the whole job.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 RUN_PREFIX = "run-"
 SUCCESS = "_SUCCESS"
 COMPLETE = "_COMPLETE"
+ELECTED = "elected"
+# How long a reader waits for the name of a run that is just being elected.
+ELECTION_SECONDS = 30
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -59,30 +64,48 @@ def mark_complete(spark: SparkSession, run_path: str, marker: str = COMPLETE) ->
     fs.create(p, False).close()
 
 
-def complete_runs(spark: SparkSession, base: str, marker: str = SUCCESS) -> list[str]:
-    """Complete run folders under ``base``, oldest first."""
+def run_folders(spark: SparkSession, base: str) -> list[str]:
+    """Run folders under ``base``, complete or not, oldest first."""
     fs, p = _hadoop_path(spark, base)
-    if not fs.exists(p):
-        return []
-    runs = []
-    for status in fs.listStatus(p):
-        if not status.isDirectory():
-            continue
-        name = status.getPath().getName()
-        if not name.startswith(RUN_PREFIX):
-            continue
-        run = f"{base.rstrip('/')}/{name}"
-        mfs, mp = _hadoop_path(spark, f"{run}/{marker}")
-        if mfs.exists(mp):
-            runs.append(run)
-    return sorted(runs)
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+    return [f"{base.rstrip('/')}/{name}" for name in sorted(names) if name.startswith(RUN_PREFIX)]
 
 
-def latest_complete(spark: SparkSession, base: str, marker: str = SUCCESS) -> str | None:
-    runs = complete_runs(spark, base, marker)
-    return runs[-1] if runs else None
+def is_complete(spark: SparkSession, run: str, marker: str = SUCCESS) -> bool:
+    fs, p = _hadoop_path(spark, f"{run}/{marker}")
+    return fs.exists(p)
 
 
-def earliest_complete(spark: SparkSession, base: str, marker: str = SUCCESS) -> str | None:
-    runs = complete_runs(spark, base, marker)
-    return runs[0] if runs else None
+def latest_complete(spark: SparkSession, base: str, marker: str = SUCCESS) -> str | None:
+    """The newest complete run; older ones aren't looked at once it is found."""
+    return next((run for run in reversed(run_folders(spark, base)) if is_complete(spark, run, marker)), None)
+
+
+def elect(spark: SparkSession, run: str) -> None:
+    """Make a complete run the one that all readers of its base use, unless another was made so before."""
+    base, _, name = run.rpartition("/")
+    fs, p = _hadoop_path(spark, f"{base}/{ELECTED}")
+    if fs.exists(p):
+        return
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" not in str(error.java_exception.getClass().getName()):
+            raise
+        return
+    out.write(name.encode())
+    out.close()
+
+
+def elected(spark: SparkSession, base: str) -> str | None:
+    """The run chosen by :func:`elect`, or null if there is none yet."""
+    fs, p = _hadoop_path(spark, f"{base.rstrip('/')}/{ELECTED}")
+    for _ in range(ELECTION_SECONDS * 10):
+        if not fs.exists(p):
+            return None
+        status = fs.getFileStatus(p)
+        if status.getLen():
+            name = spark.read.text(str(status.getPath())).first()[0]
+            return f"{base.rstrip('/')}/{name}"
+        time.sleep(0.1)
+    raise TimeoutError(f"{p} was created but never written")

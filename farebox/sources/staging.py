@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from farebox.sources.publish import earliest_complete, new_run_path
+from farebox.sources.publish import elect, elected, new_run_path
 
 
 def stage_once(rows: DataFrame, location: str) -> DataFrame:
     """Write ``rows`` under ``location`` unless a complete copy exists; read it.
 
     A staged copy is never refreshed, even when the source has changed since.
-    A write that was stopped leaves a run without Spark's ``_SUCCESS`` marker,
-    which is ignored; the next call writes a new copy.  When several copies
-    are complete the first one wins, so every reader sees the same rows.
+    A write that was stopped is ignored; the next call writes a new copy.  Of
+    several copies written at once, the first to be complete is elected, and
+    every reader uses that one from then on.
     """
     spark = rows.sparkSession
-    staged = earliest_complete(spark, location)
+    staged = elected(spark, location)
     if staged is None:
-        rows.write.parquet(new_run_path(location))
-        staged = earliest_complete(spark, location)
+        run = new_run_path(location)
+        rows.write.parquet(run)
+        elect(spark, run)
+        staged = elected(spark, location)
     return spark.read.schema(rows.schema).parquet(staged)

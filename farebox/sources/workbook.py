@@ -10,9 +10,11 @@ to ``spark.sql.files.maxPartitionBytes``, which bounds the bytes one task
 holds at a time, and decoded rows leave the task in batches of
 ``batch_rows``.
 
-Output rows: ``(workbook, sheet, sheet_row, cells)`` where ``sheet_row`` is
+Output rows: ``(workbook, sheet, sheet_row, cells)`` where ``workbook`` is the
+file's full path and ``sheet_row`` is
 the row number in the sheet (the header is row 1) and ``cells`` maps each
-header to the cell's text.  Empty cells are absent from the map.  Numbers
+header to the cell's text; a column without a header is named after its
+place.  A requested sheet that a workbook lacks fails the job.  Empty cells are absent from the map.  Numbers
 are rendered as text the way spreadsheet readers render them (whole numbers
 without ``.0``), date-formatted numbers as ``YYYY-MM-DD HH:MM:SS``.
 """
@@ -168,6 +170,18 @@ class _Workbook:
                 yield number, cells
 
 
+def _column_names(cells: dict[int, str]) -> dict[int, str]:
+    """A name of its own for each headed column; a repeated header gets ``.1``, ``.2`` and so on."""
+    names: dict[int, str] = {}
+    for i, text in sorted(cells.items()):
+        name, repeats = text, 0
+        while name in names.values():
+            repeats += 1
+            name = f"{text}.{repeats}"
+        names[i] = name
+    return names
+
+
 def workbook_rows(
     name: str,
     content: bytes,
@@ -176,6 +190,9 @@ def workbook_rows(
 ) -> Iterator[pd.DataFrame]:
     """Decode one workbook into batches of ``CELL_ROWS_SCHEMA`` rows."""
     book = _Workbook(content)
+    absent = set(sheets or ()) - {sheet for sheet, _ in book.sheets}
+    if absent:
+        raise ValueError(f"{name} has no sheet {', '.join(sorted(absent))}")
     for sheet, target in book.sheets:
         if sheets is not None and sheet not in sheets:
             continue
@@ -183,9 +200,9 @@ def workbook_rows(
         batch: list[tuple] = []
         for number, cells in book.rows(target):
             if header is None:
-                header = cells
+                header = _column_names(cells)
                 continue
-            batch.append((name, sheet, number, {header[i]: v for i, v in cells.items() if i in header}))
+            batch.append((name, sheet, number, {header.get(i, f"column {i + 1}"): v for i, v in cells.items()}))
             if len(batch) >= batch_rows:
                 yield pd.DataFrame(batch, columns=["workbook", "sheet", "sheet_row", "cells"])
                 batch = []
@@ -212,7 +229,7 @@ def read_workbooks(
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files_batch in batches:
             for path, content in zip(files_batch["path"], files_batch["content"]):
-                yield from workbook_rows(path.rsplit("/", 1)[-1], content, wanted, batch_rows)
+                yield from workbook_rows(path, content, wanted, batch_rows)
 
     return files.mapInPandas(decode, CELL_ROWS_SCHEMA)
 

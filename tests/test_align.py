@@ -6,6 +6,8 @@ import pytest
 
 from farebox.operators.align import align_on_key
 from farebox.operators.lookup import attach_mode, routes_dimension, routes_for_display
+from farebox.plans.catalog import compare_egress_waves, compare_route_waves, report_egress_2023
+from farebox.plans.waves import SHARED_EGRESS_LEVELS
 from farebox.sources.tables import SurveyFolder, read_route_network
 
 
@@ -69,3 +71,22 @@ def test_catalog_reads_a_csv_network_when_no_parquet_copy_exists(spark, data_dir
     from_csv = catalog.report_transit_mode_2023(spark, scratch)
     from_parquet = catalog.report_transit_mode_2023(spark, str(data_dir / "sf0.001"))
     assert_same_rows(spark_rows(from_csv), spark_rows(from_parquet))
+
+
+def test_routes_of_one_wave_keep_nulls_for_the_other(spark, data_dir):
+    rows = compare_route_waves(spark, str(data_dir / "sf0.001")).collect()
+    folder = SurveyFolder(spark, str(data_dir / "sf0.001"))
+    for year in (2015, 2023):
+        named = [r[f"responses_{year}"] for r in rows if r[f"responses_{year}"] is not None]
+        assert sum(named) == folder.responses(year).count() and len(named) < len(rows)
+    for r in rows:
+        assert (r["boardings_2015"] is None) == (r["responses_2015"] is None)
+        assert (r["boardings_change"] is None) == (r["responses_2015"] is None or r["responses_2023"] is None)
+
+
+def test_egress_comparison_has_the_shared_levels(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    later = {r["label"]: r["unweighted_percent"] for r in report_egress_2023(spark, folder).collect()}
+    rows = compare_egress_waves(spark, folder).collect()
+    assert [r["label"] for r in rows] == list(SHARED_EGRESS_LEVELS)
+    assert [r["share_2023"] for r in rows] == [later.get(name, 0.0) for name in SHARED_EGRESS_LEVELS.values()]

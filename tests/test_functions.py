@@ -152,3 +152,27 @@ def test_display_formats_round_half_to_even(spark):
     df = spark.createDataFrame([(1234.5, 0.5), (2.5, 0.0), (None, None), (-1234.4, 0.12345)], "c double, p double")
     rows = df.select(format_count(F.col("c")), format_percent(F.col("p"))).collect()
     assert [tuple(r) for r in rows] == [("1,234", "50.00%"), ("2", "0.00%"), (None, None), ("-1,234", "12.35%")]
+
+
+@pytest.mark.parametrize("text", ["1.5d", "0x1p3", "inf", "-Infinity", "1f", "1_000", ""])
+def test_texts_that_only_look_like_numbers_fail(spark, text):
+    row = spark.createDataFrame([(text,)], "t string")
+    for parser in (decimal_number, whole_number):
+        with pytest.raises(Exception, match="number"):
+            row.select(parser("t", "value").column()).collect()
+
+
+def test_a_typed_year_fails_and_exponents_are_read(spark):
+    with pytest.raises(Exception, match="whole number"):
+        spark.createDataFrame([("1985d",)], "t string").select(whole_number("t", "year").column()).collect()
+    rows = spark.createDataFrame([("1.5e1",), (" .5",), ("NaN",), (None,)], "t string").select(decimal_number("t", "w").column()).collect()
+    assert [r[0] for r in rows] == [15.0, 0.5, None, None]
+
+
+def test_dates_need_as_many_digits_as_their_format(spark):
+    rows = spark.createDataFrame([("003/0005/2015",), ("+12015-03-05",), ("3/5/2015",), ("2015-03-05",)], "t string")
+    formats = ("yyyy-MM-dd", "M/d/yyyy")
+    read = [r[0] for r in rows.select(first_timestamp("t", formats, False, "date").value).collect()]
+    assert read[:2] == [None, None] and read[2] == read[3] is not None
+    with pytest.raises(Exception, match="not a date"):
+        rows.select(first_timestamp("t", formats, True, "date").column()).collect()

@@ -6,7 +6,7 @@ import os
 
 from farebox.plans.jobs import WAVE_TABLES, save_wave, saved_wave_tables
 from farebox.plans.waves import WAVE_2015
-from farebox.sources.publish import complete_runs, new_run_path
+from farebox.sources.publish import is_complete, new_run_path, run_folders
 from farebox.sources.staging import stage_once
 from farebox.sources.tables import SurveyFolder
 
@@ -19,7 +19,7 @@ def test_stage_once_never_refreshes(spark, scratch):
     changed = spark.createDataFrame([("3", "c")], "ID string, v string")
     again = stage_once(changed, location)
     assert sorted(map(tuple, again.collect()), key=str) == sorted([("1", "a"), ("1", "a"), ("2", None)], key=str)
-    assert len(complete_runs(spark, location)) == 1
+    assert len(run_folders(spark, location)) == 1
 
 
 def test_an_interrupted_stage_is_ignored_and_redone(spark, scratch):
@@ -45,9 +45,9 @@ def test_save_wave_writes_six_tables_and_a_newer_run_replaces_them(spark, data_d
     for name in ("access_egress_mode", "age", "weights"):
         assert saved[name].count() == n
     assert saved["weights"].columns == ["ID", "unlinked_weight", "linked_weight"]
-    first = complete_runs(spark, out, "_COMPLETE")
+    first = [run for run in run_folders(spark, out) if is_complete(spark, run, "_COMPLETE")]
     save_wave(tables.responses(2015), tables.network(), WAVE_2015, out)
-    runs = complete_runs(spark, out, "_COMPLETE")
+    runs = [run for run in run_folders(spark, out) if is_complete(spark, run, "_COMPLETE")]
     assert len(runs) == 2 and runs[0] == first[0]
 
 
