@@ -28,27 +28,31 @@ def text_measures(documents: DataFrame) -> DataFrame:
     A null text counts as empty.
     """
     text = F.coalesce("text", F.lit(""))
-    window = ", ".join(f"_words[i + {k}]" for k in range(8))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(" \t\x0b\f\r"))) > 0)
-    measured = (
-        documents.withColumn("_words", F.array_remove(F.split(text, "[ \\t-\\r]+"), ""))
-        .withColumn("_windows", F.expr(
-            f"if(size(_words) < 8, array(), transform(sequence(0, size(_words) - 8), i -> xxhash64({window})))"
-        ))
-        .withColumn("_lines", lines)
-        .select(
-            *documents.columns,
-            F.size("_words").cast("long").alias("n_words"),
-            F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+
+    def measures(words: Column) -> Column:
+        n_words = F.size(words).cast("long")
+        return _let(_repeated_words(words), lambda repeated: F.struct(
+            n_words.alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-            (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-            F.when(F.size(F.array_distinct("_windows")) == F.size("_windows"), 0)
-            .otherwise(_covered(F.col("_windows"))).cast("long").alias("n_repeat_words"),
-        )
-    )
-    return measured.withColumn(
-        "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+            _let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long").alias("n_dup_lines"),
+            repeated.alias("n_repeat_words"),
+            ((n_words < 20) | (100 * repeated > 30 * n_words)).alias("base_failed"),
+        ))
+
+    measured = documents.withColumn("_measures", _let(F.array_remove(F.split(text, "[ \\t-\\r]+"), ""), measures))
+    return measured.select(*documents.columns, "_measures.*")
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many of the words lie in an eight-word window that the text holds twice or more."""
+    hashes = F.when(F.size(words) < 8, F.array().cast("array<long>")).otherwise(
+        F.transform(F.sequence(F.lit(0), F.size(words) - 8), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(8))))
     )
+    return _let(hashes, lambda windows: F.when(
+        F.size(F.array_distinct(windows)) == F.size(windows), 0
+    ).otherwise(_covered(windows)).cast("long"))
 
 
 def _covered(windows: Column) -> Column:
@@ -69,7 +73,11 @@ def _covered(windows: Column) -> Column:
 
 
 def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it for every element."""
+    """``body(value)`` with ``value`` computed once, even where ``body`` uses it for every element.
+
+    A named column wouldn't do: a filter on the result is moved below the
+    column and then computes it anew at each mention.
+    """
     return F.transform(F.array(value), body)[0]
 
 
@@ -111,7 +119,7 @@ def apply_quality_rules(documents: DataFrame, trusted: DataFrame, least_ratio: f
     replaced.  A text without tokens has ratio 0 and fails the base limits.
     """
     results = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "ratio", "kept")
-    documents = documents.drop(*results, "_words", "_windows", "_lines", "_weights")
+    documents = documents.drop(*results, "_measures", "_weights")
     weighted = documents.withColumn("_weights", ratio_weights(documents, trusted).scalar())
     ratio = _let(_buckets(F.coalesce("text", F.lit(""))), lambda buckets: F.aggregate(
         buckets, F.lit(0.0), lambda total, bucket: total + F.get(F.col("_weights"), bucket)
