@@ -26,6 +26,7 @@ PART_ROWS, MOST_PARTS = 2_000, 256
 TRIAL_RECALL = 0.96
 #: Vectors and queries that one task compares.
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 4_000
+_STRETCH = 500
 
 
 class Router(NamedTuple):
@@ -128,9 +129,7 @@ def _with_one(vectors: np.ndarray) -> np.ndarray:
 
 def learn_router(sample: np.ndarray, parts: int, count: int) -> Router:
     """Fit the classifier to a balanced cut of the sample's neighbour graph, and try how many parts a query needs."""
-    near = sample @ sample.T
-    np.fill_diagonal(near, -np.inf)
-    neighbours = np.argpartition(-near, min(count, len(sample) - 1) - 1, axis=1)[:, :count] if len(sample) > 1 else np.zeros((1, 0), int)
+    neighbours = np.concatenate([_own_neighbours(sample, start, count) for start in range(0, len(sample), _STRETCH)])
     target = balanced_cut(sample, neighbours, parts)
     inputs = _with_one(sample)
     weights = np.zeros((inputs.shape[1], parts))
@@ -151,6 +150,15 @@ def learn_router(sample: np.ndarray, parts: int, count: int) -> Router:
     return router._replace(visits=visits)
 
 
+def _own_neighbours(sample: np.ndarray, start: int, count: int) -> np.ndarray:
+    """Positions of the nearest others for a stretch of the sample, which bounds the products held at once."""
+    near = -(sample[start : start + _STRETCH] @ sample.T)
+    rows = np.arange(len(near))
+    near[rows, start + rows] = np.inf
+    count = min(count, len(sample) - 1)
+    return np.argpartition(near, count - 1, axis=1)[:, :count] if count else np.zeros((len(near), 0), int)
+
+
 def balanced_cut(sample: np.ndarray, neighbours: np.ndarray, parts: int) -> np.ndarray:
     """A part for each node, of equal sizes, moved towards where its neighbours are."""
     size = -(-len(sample) // parts)
