@@ -2,7 +2,8 @@
 
 The likeness is the log-likelihood ratio of a text's hashed n-grams under two
 multinomials, one of trusted documents and one of the whole corpus, divided by
-the number of n-grams.  All expressions are built-in functions.
+the number of n-grams, which are single tokens and pairs of neighbours.  All
+expressions are built-in functions.
 """
 
 from __future__ import annotations
@@ -45,14 +46,30 @@ def text_measures(documents: DataFrame) -> DataFrame:
     return measured.select(*documents.columns, "_measures.*")
 
 
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _joined(hashes: Column, width: int) -> Column:
+    """Hashes of all runs of ``2 * width`` words, from those of ``width``."""
+    count = F.greatest(F.size(hashes) - width, F.lit(0))
+    return F.transform(F.slice(hashes, 1, count), lambda own, i: F.xxhash64(own, F.get(hashes, i + width)))
+
+
+def _distinct(hashes: Column) -> Column:
+    return F.size(F.array_distinct(hashes)) == F.size(hashes)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many of the words lie in an eight-word window that the text holds twice or more."""
-    hashes = F.when(F.size(words) < 8, F.array().cast("array<long>")).otherwise(
-        F.transform(F.sequence(F.lit(0), F.size(words) - 8), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(8))))
-    )
-    return _let(hashes, lambda windows: F.when(
-        F.size(F.array_distinct(windows)) == F.size(windows), 0
-    ).otherwise(_covered(windows)).cast("long"))
+    """How many words lie in an eight-word window that the text holds twice or more.
+
+    A text whose four-word runs all differ has no such window, which settles
+    most texts early.
+    """
+    pairs = _let(_hashes(words), lambda own: _joined(own, 1))
+    return _let(_let(pairs, lambda own: _joined(own, 2)), lambda fours: F.when(_distinct(fours), 0).otherwise(
+        _let(_joined(fours, 4), lambda windows: F.when(_distinct(windows), 0).otherwise(_covered(windows)))
+    ).cast("long"))
 
 
 def _covered(windows: Column) -> Column:
@@ -81,12 +98,14 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _buckets(text: Column) -> Column:
-    """Hash buckets of a text's single tokens and of its pairs of neighbours."""
-    return _let(F.regexp_extract_all(F.lower(text), F.lit(_TOKENS), F.lit(0)), lambda tokens: F.concat(
-        F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), F.lit(BUCKETS)).cast("int")),
-        F.transform(tokens, lambda token, i: F.pmod(F.xxhash64(F.get(tokens, i - 1), token), F.lit(BUCKETS)).cast("int")),
-    ))
+def _ngrams(text: Column) -> Column:
+    """Hashes of a text's single tokens and of its pairs of neighbours; marks count as tokens."""
+    tokens = F.regexp_extract_all(F.lower(text), F.lit(_TOKENS), F.lit(0))
+    return _let(_hashes(tokens), lambda hashes: F.concat(hashes, _joined(hashes, 1)))
+
+
+def _bucket(ngram: Column) -> Column:
+    return F.pmod(ngram, F.lit(BUCKETS)).cast("int")
 
 
 def ratio_weights(documents: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -97,7 +116,8 @@ def ratio_weights(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_LIMIT)
     counts = (
-        documents.select("doc_id", F.explode(_buckets(F.col("text"))).alias("bucket"))
+        documents.select("doc_id", F.explode(_ngrams(F.col("text"))).alias("ngram"))
+        .select("doc_id", _bucket(F.col("ngram")).alias("bucket"))
         .join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
         .groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("trusted").alias("trusted"))
     )
@@ -121,9 +141,9 @@ def apply_quality_rules(documents: DataFrame, trusted: DataFrame, least_ratio: f
     results = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "ratio", "kept")
     documents = documents.drop(*results, "_measures", "_weights")
     weighted = documents.withColumn("_weights", ratio_weights(documents, trusted).scalar())
-    ratio = _let(_buckets(F.coalesce("text", F.lit(""))), lambda buckets: F.aggregate(
-        buckets, F.lit(0.0), lambda total, bucket: total + F.get(F.col("_weights"), bucket)
-    ) / F.greatest(F.size(buckets), F.lit(1)))
+    ratio = _let(_ngrams(F.coalesce("text", F.lit(""))), lambda ngrams: F.aggregate(
+        ngrams, F.lit(0.0), lambda total, ngram: total + F.get(F.col("_weights"), _bucket(ngram))
+    ) / F.greatest(F.size(ngrams), F.lit(1)))
     return text_measures(weighted.withColumn("ratio", ratio).drop("_weights")).withColumn(
         "kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio)
     )
