@@ -13,7 +13,7 @@ from farebox.llm.licences import scan_licences
 from farebox.llm.mixing import mix_sources
 from farebox.llm.packing import choose_cuts, default_tokenizer, pack_sequences
 from farebox.llm.quality_classifier import isotonic, score_quality
-from farebox.llm.quality_rules import apply_quality_rules
+from farebox.llm.quality_rules import apply_quality_rules, text_measures
 from farebox.llm.site_lines import drop_site_boilerplate
 
 SCHEMA = "doc_id long, text string, source string, weight int"
@@ -88,6 +88,19 @@ def test_quality_measures(spark):
     assert rows[3].kept and rows[0].word_chars == 84
 
 
+def test_repeated_windows_equal_a_plain_count(spark):
+    chosen = random.Random(5)
+    texts = [" ".join(chosen.choices("ab", k=chosen.randrange(40))) for _ in range(60)]
+    texts += [" ".join(_words(k, 30) + _words(k, k) + _words(k + 99, 9)) for k in range(5, 12)]
+    wanted = []
+    for text in texts:
+        words = text.split()
+        windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+        wanted.append(len({i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(8)}))
+    rows = text_measures(_documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.n_repeat_words for r in rows] == wanted and any(wanted) and not all(wanted)
+
+
 def test_lines_of_many_pages_go_and_null_texts_stay(spark):
     rows = [(i, f"menu\nown {i}\n", None, 0) for i in range(10)] + [(10, None, None, 0), (11, "menu", "small", 0)]
     found = drop_site_boilerplate(spark.createDataFrame(rows, SCHEMA), ratio=0.5).orderBy("doc_id").collect()
