@@ -105,9 +105,13 @@ def word_encoder(definition: str) -> WordEncoder:
 
 
 def _word_and_marks(word: str) -> tuple[str, str]:
-    """A word and the marks after it, which have ids of their own; letters of plain words in lower case."""
+    """A word and the marks after it, which have ids of their own; letters of plain words in lower case.
+
+    Marks part only from an ASCII letter or digit.  The tokenizer may turn
+    another letter into one with a combining mark, which joins what follows.
+    """
     core = word.rstrip(_TRAILING)
-    if not core or not core[-1].isalnum():
+    if not core or not (core[-1].isascii() and core[-1].isalnum()):
         return word, ""
     return core.lower() if core.isascii() and core.isalpha() else core, word[len(core) :]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from farebox.llm.jaccard_join import similar_groups
 from farebox.llm.licences import scan_licences
 from farebox.llm.mixing import mix_sources
-from farebox.llm.packing import choose_cuts, default_tokenizer, pack_sequences
+from farebox.llm.packing import END_OF_DOCUMENT, choose_cuts, default_tokenizer, pack_sequences
 from farebox.llm.quality_classifier import isotonic, score_quality
 from farebox.llm.quality_rules import apply_quality_rules, text_measures
 from farebox.llm.site_lines import drop_site_boilerplate
@@ -118,11 +119,14 @@ def test_packed_pieces_join_to_each_documents_ids(spark):
     from tokenizers import Tokenizer
 
     texts = [" ".join(_words(k, 900)) + ". End!" for k in range(6)] + [None, "", "Don't  stop***, ÉCOLE <|endoftext|>\n3x"]
+    texts += ["\u09b9\u09df, \u0915\u095c, KAP\u0130. caf\u00e9! e\u0301; a1?"]
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    wanted = [len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1 for text in texts]
+    ids = [np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, END_OF_DOCUMENT], "<u4") for text in texts]
+    wanted = [len(own) for own in ids]
     pieces = pack_sequences(_documents(spark, texts)).toPandas()
     assert pieces.groupby("doc_id")["length"].sum().tolist() == wanted
     assert pieces.groupby("doc_id")["doc_tokens"].max().tolist() == wanted
+    assert all(zlib.crc32(ids[p.doc_id][p.start : p.start + p.length].tobytes()) == p.ids_crc32 for p in pieces.itertuples())
     for _, own in pieces.sort_values("offset").groupby("sequence_id"):
         assert own["offset"].tolist() == [0, *own["length"].cumsum().tolist()[:-1]] and own["length"].sum() <= 2048
 
