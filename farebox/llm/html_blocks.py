@@ -16,6 +16,9 @@ SURROUNDING_WORDS = frozenset(
     " nav navbar navigation menu breadcrumb breadcrumbs pagination sidebar widget header masthead footer copyright"
     " share sharing social newsletter subscribe signup login search related recommended".split()
 )
+#: Elements and words that may also mark a wrapper of the whole page, which holds the article too.
+WRAPPERS = frozenset("form fieldset".split())
+LAYOUT_WORDS = frozenset("nav navbar navigation menu breadcrumb breadcrumbs sidebar widget header masthead footer banner".split())
 COMMENT_WORDS = frozenset("comment comments commentlist disqus reply replies respond".split())
 #: Words that say an element holds the article, whatever else its class says.
 CONTENT_WORDS = frozenset("article content main body post entry story text".split())
@@ -43,27 +46,52 @@ class Block(NamedTuple):
     surrounds: bool
 
 
-def _label(name: str, attributes: str) -> tuple[str, bool]:
-    """A container's name in paths, with its class words, and whether it surrounds the article."""
+class Place(NamedTuple):
+    """An open container: its path, whether it surrounds the article, and the possible wrappers it stands in, by number.
+
+    ``article`` holds the wrappers of the innermost article or main element around it, if any.
+    """
+
+    name: str
+    path: str
+    outside: bool
+    wrappers: tuple[int, ...]
+    article: tuple[int, ...] | None
+
+    def inner(self, name: str, attributes: str, number: int) -> Place:
+        """The place within a container that opens here."""
+        label, outside, wraps = _label(name, attributes)
+        wrappers = (*self.wrappers, number) if wraps else self.wrappers
+        return Place(name, f"{self.path}/{label}", self.outside or outside, wrappers, wrappers if name in ("article", "main") else self.article)
+
+
+def _label(name: str, attributes: str) -> tuple[str, bool, bool]:
+    """A container's name in paths, with its class words; whether it surrounds the article; whether it may instead wrap it."""
     if not attributes.strip():
-        return name, name in SURROUNDING
+        return name, name in SURROUNDING - WRAPPERS, name in WRAPPERS
     words = [w for m in _NAMING.finditer(attributes) for w in _WORDS.findall((m[1] or m[2] or m[3] or "").lower())]
-    surrounds = name in SURROUNDING or bool(_HIDDEN.search(attributes))
+    outside = name in SURROUNDING - WRAPPERS or bool(_HIDDEN.search(attributes))
+    wraps = name in WRAPPERS
     if name not in ("html", "body", "main"):
-        surrounds |= not COMMENT_WORDS.isdisjoint(words)
-        surrounds |= name != "article" and not SURROUNDING_WORDS.isdisjoint(words) and CONTENT_WORDS.isdisjoint(words)
-    return ".".join([name, *sorted(set(words))]), surrounds
+        outside |= not COMMENT_WORDS.isdisjoint(words)
+        if name != "article" and CONTENT_WORDS.isdisjoint(words):
+            named = SURROUNDING_WORDS.intersection(words)
+            outside |= not named <= LAYOUT_WORDS
+            wraps |= bool(named)
+    return ".".join([name, *sorted(set(words))]), outside, wraps
 
 
 def page_blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space made single spaces.
 
     Elements left open end with their container; a heading in an article's
-    own header belongs to the article.
+    own header belongs to the article.  A form, or an element with a layout
+    word in its class, surrounds the article unless it wraps it: the articles
+    in the fewest such elements are the page's own.
     """
     page = page or ""
-    blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    placed: list[tuple[str, str, str, Place]] = []
+    stack = [Place("", "", False, (), None)]
     element, pieces = "", []
 
     def close_block() -> None:
@@ -71,10 +99,8 @@ def page_blocks(page: str | None) -> list[Block]:
             text = " ".join(html.unescape("".join(pieces)).split())
             pieces.clear()
             if text:
-                _, path, surrounds = stack[-1]
-                if element in HEADINGS and stack[-1][0] == "header" and stack[-2][0] == "article":
-                    surrounds = stack[-2][2]
-                blocks.append(Block(path, element, text, surrounds))
+                heads = element in HEADINGS and stack[-1].name == "header" and stack[-2].name == "article"
+                placed.append((stack[-1].path, element, text, stack[-2] if heads else stack[-1]))
 
     at = 0
     while found := _MARKUP.search(page, at):
@@ -91,10 +117,9 @@ def page_blocks(page: str | None) -> list[Block]:
             close_block()
             element = ""
             if not closes:
-                label, surrounds = _label(name, found[3] or found[6] or "")
-                stack.append((name, f"{stack[-1][1]}/{label}", surrounds or stack[-1][2]))
-            elif any(open_name == name for open_name, _, _ in stack):
-                while stack.pop()[0] != name:
+                stack.append(stack[-1].inner(name, found[3] or found[6] or "", at))
+            elif any(place.name == name for place in stack):
+                while stack.pop().name != name:
                     pass
         elif name in PARAGRAPHS:
             close_block()
@@ -103,4 +128,7 @@ def page_blocks(page: str | None) -> list[Block]:
             pieces.append(" ")
     pieces.append(page[at:])
     close_block()
-    return blocks
+    articles = {place.wrappers for *_, place in placed if not place.outside and place.wrappers == place.article}
+    least = min(map(len, articles), default=0)
+    wrapping = {number for wrappers in articles if len(wrappers) == least for number in wrappers}
+    return [Block(path, element, text, place.outside or not wrapping.issuperset(place.wrappers)) for path, element, text, place in placed]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 
+from farebox.llm.html_blocks import page_blocks
 from farebox.llm.main_text import extract_main_text
 from farebox.llm.neighbours import nearest
 from farebox.llm.warc import archive_pages
@@ -29,6 +31,15 @@ def test_only_the_article_is_extracted(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+@pytest.mark.parametrize("wrapper", ["<form action=/>{}</form>", "<div class='page has-sidebar'>{}</div>", "<form><div class=with-menu>{}</div></form>"])
+def test_an_article_counts_within_a_wrapper_of_the_page(wrapper):
+    page = wrapper.format(
+        "<nav>Home</nav><article><p>Own text<form>Mail</form></article><div class=sidebar><article>Teaser</article></div>"
+        "<div class=comments><article>Nice!</article></div>Note"
+    ) + "<form>Search</form>"
+    assert [b.text for b in page_blocks(page) if not b.surrounds] == ["Own text", "Note"]
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     rows = [(1, "u", "é" * 600), (2, None, "é" * 600), (3, "u\r\nx", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "é" * 600)]
     found = archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path)).orderBy("page_id").collect()
