@@ -4,6 +4,7 @@ Tokens of a page are its containers and its texts, each told apart by the path
 of containers above it.  Tokens that occur equally often on every page of a
 host form an equivalence class.  Classes whose tokens nest make up the host's
 template; what its places hold beyond the template's own text is extracted.
+Paragraphs of the main text stay even if every page repeats them.
 """
 
 from __future__ import annotations
@@ -90,7 +91,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
         .groupBy("host", "token").agg(F.bit_xor("vector").alias("vector"), *(F.sum(c).alias(c) for c in ("pages", "times", "chars")))
     )
     sizes = tokens.where("token = ''").select("host", F.col("pages").alias("host_pages"))
-    frequent = tokens.where("token <> ''").join(sizes, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages"))
+    frequent = tokens.where("token <> ''").join(sizes, "host").where(
+        (F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages")) & (~F.contains("token", F.lit("#")) | (F.col("pages") >= TEMPLATE_PAGES))
+    )
     return frequent.groupBy("host").applyInPandas(_deduce, "host string, main string, fixed array<long>")
 
 
@@ -116,7 +119,7 @@ def page_tokens(blocks: list[Block]) -> dict[str, tuple[int, int]]:
             chars[path] += own
             path = path.rpartition("/")[0]
     tokens = {path: (1, held) for path, held in chars.items()}
-    for token, times in Counter(f"{b.path}#{_number(b.text)}" for b in blocks if b.element not in PARAGRAPHS).items():
+    for token, times in Counter(f"{b.path}#{_number(b.text)}" for b in blocks if not b.surrounds).items():
         tokens[token] = (times, 0)
     tokens[""] = (1, 0)
     return tokens
@@ -136,10 +139,9 @@ def _deduce(tokens: pd.DataFrame) -> pd.DataFrame:
     for _, own in tokens.groupby(["vector", "pages", "times"]):
         paths = {token for token in own["token"] if "#" not in token}
         containers |= dict(zip(own["token"], own["chars"], strict=True)) if paths else {}
-        if own["pages"].iloc[0] >= TEMPLATE_PAGES:
-            # A text belongs to the class if the class also has a container around it: only then do they nest.
-            texts = [token.rpartition("#") for token in own["token"] if "#" in token]
-            fixed += [int(number) for path, _, number in texts if any(path == p or path.startswith(f"{p}/") for p in paths)]
+        # A text belongs to the class if the class also has a container around it: only then do they nest.
+        texts = [token.rpartition("#") for token in own["token"] if "#" in token]
+        fixed += [int(number) for path, _, number in texts if any(_within(path, p) for p in paths)]
     main = main_container({path: chars for path, chars in containers.items() if "#" not in path})
     return pd.DataFrame({"host": [tokens["host"].iloc[0]], "main": [main], "fixed": [sorted(set(fixed))]})
 
@@ -153,7 +155,9 @@ def main_container(chars: dict[str, int]) -> str | None:
 
 
 def main_blocks(blocks: list[Block], main: str | None, fixed: frozenset[int]) -> list[str]:
-    """Texts of the blocks in the main container, without what surrounds an article or belongs to the template.
+    """Texts of the blocks, without what surrounds an article or belongs to the template.
+
+    In the main container, only text outside paragraphs can belong to the template.
 
     A page that lacks the host's main container is judged by its own.
     """
@@ -162,7 +166,7 @@ def main_blocks(blocks: list[Block], main: str | None, fixed: frozenset[int]) ->
         main = main_container({token: chars for token, (_, chars) in page_tokens(blocks).items() if token and "#" not in token})
     return [
         block.text for block in own
-        if (main is None or _within(block.path, main)) and (block.element in PARAGRAPHS or _number(block.text) not in fixed)
+        if (block.element in PARAGRAPHS and (main is None or _within(block.path, main))) or _number(block.text) not in fixed
     ]
 
 

@@ -40,6 +40,16 @@ def test_an_article_counts_within_a_wrapper_of_the_page(wrapper):
     assert [b.text for b in page_blocks(page) if not b.surrounds] == ["Own text", "Note"]
 
 
+def test_text_beside_the_main_container_goes_only_if_the_host_repeats_it(spark):
+    page = "<div class=top><p>Call us</p></div><div class=intro><p>Intro {0}</p></div><div class=text><p>Long text of page {0}</p><p>The end</p></div>"
+    articles = "<article class=large><p>Long text of page {0}</article><article class=small><p>Small {0}</article>"
+    rows = [(i, f"http://{host}.example/", html.format(i)) for host, html in (("a", page), ("b", articles)) for i in range(6)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id", "url").collect()
+    assert [r.text for r in found] == [
+        text for i in range(6) for text in (f"Intro {i}\n\nLong text of page {i}\n\nThe end", f"Long text of page {i}\n\nSmall {i}")
+    ]
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     rows = [(1, "u", "é" * 600), (2, None, "é" * 600), (3, "u\r\nx", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "é" * 600)]
     found = archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path)).orderBy("page_id").collect()
