@@ -6,10 +6,12 @@ import html
 import re
 from typing import NamedTuple
 
-#: Elements whose content is no text of the page.
-SKIPPED = frozenset("script style noscript template title textarea svg math iframe object canvas audio video select".split())
+#: Elements whose content is no text of the page; the last four describe formulas and drawings without being shown.
+SKIPPED = frozenset(
+    "script style noscript template title textarea iframe object canvas audio video select annotation annotation-xml desc metadata".split()
+)
 #: Elements that hold what surrounds an article.
-SURROUNDING = frozenset("head nav header footer aside form menu dialog button fieldset figcaption".split())
+SURROUNDING = frozenset("head nav header footer aside form menu dialog button fieldset".split())
 #: Words in a class, id or role that say the same of any other element.
 SURROUNDING_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice alert popup modal overlay"
@@ -24,7 +26,7 @@ COMMENT_WORDS = frozenset("comment comments commentlist disqus reply replies res
 CONTENT_WORDS = frozenset("article content main body post entry story text".split())
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | frozenset("p li dt dd blockquote pre tr caption figure address summary hr".split())
+PARAGRAPHS = HEADINGS | frozenset("p li dt dd blockquote pre tr caption figure figcaption address summary hr".split())
 CONTAINERS = frozenset("html body main article section div ul ol dl table details center".split()) | SURROUNDING
 _VOID = frozenset("br hr img input meta link area base col embed source track wbr".split())
 
@@ -124,7 +126,7 @@ def page_blocks(page: str | None) -> list[Block]:
         elif name in PARAGRAPHS:
             close_block()
             element = "" if closes or name in _VOID else name
-        elif name in ("br", "td", "th", "img"):
+        elif name in ("br", "td", "th", "img", "text"):
             pieces.append(" ")
     pieces.append(page[at:])
     close_block()

@@ -40,6 +40,14 @@ def test_an_article_counts_within_a_wrapper_of_the_page(wrapper):
     assert [b.text for b in page_blocks(page) if not b.surrounds] == ["Own text", "Note"]
 
 
+def test_captions_formulas_and_labels_of_drawings_are_text():
+    page = (
+        "<article><p>So <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding=tex>x=2</annotation></semantics></math> holds."
+        "<figure><svg><title>Icon</title><desc>Drawn</desc><text>Left</text><text>Right</text></svg><figcaption>A caption</figcaption></figure>End</article>"
+    )
+    assert [b.text for b in page_blocks(page) if not b.surrounds] == ["So x=2 holds.", "Left Right", "A caption", "End"]
+
+
 def test_text_beside_the_main_container_goes_only_if_the_host_repeats_it(spark):
     page = "<div class=top><p>Call us</p></div><div class=intro><p>Intro {0}</p></div><div class=text><p>Long text of page {0}</p><p>The end</p></div>"
     articles = "<article class=large><p>Long text of page {0}</article><article class=small><p>Small {0}</article>"
