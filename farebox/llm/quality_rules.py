@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 #: Hash buckets of the two multinomials; their weights travel as one array of this length.
 BUCKETS = 1 << 15
-#: Trusted documents used at most; the corpus side counts every document.
-TRUSTED_LIMIT = 20_000
 #: Documents below this mean log ratio are rejected.
 LEAST_RATIO = -0.25
 
@@ -114,11 +112,10 @@ def ratio_weights(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     ``trusted(doc_id)`` names the trusted documents.  Without any, all
     weights are equal and every text gets the same ratio.
     """
-    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_LIMIT)
+    marked = documents.select("doc_id", "text").join(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)), "doc_id", "left")
     counts = (
-        documents.select("doc_id", F.explode(_ngrams(F.col("text"))).alias("ngram"))
-        .select("doc_id", _bucket(F.col("ngram")).alias("bucket"))
-        .join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
+        marked.select("trusted", F.explode(_ngrams(F.col("text"))).alias("ngram"))
+        .select("trusted", _bucket(F.col("ngram")).alias("bucket"))
         .groupBy("bucket").agg(F.count("*").alias("corpus"), F.count("trusted").alias("trusted"))
     )
     filled = documents.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left").select(

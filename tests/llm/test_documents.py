@@ -14,7 +14,7 @@ from farebox.llm.licences import scan_licences
 from farebox.llm.mixing import mix_sources
 from farebox.llm.packing import END_OF_DOCUMENT, choose_cuts, default_tokenizer, pack_sequences
 from farebox.llm.quality_classifier import isotonic, score_quality
-from farebox.llm.quality_rules import apply_quality_rules, text_measures
+from farebox.llm.quality_rules import apply_quality_rules, ratio_weights, text_measures
 from farebox.llm.site_lines import drop_site_boilerplate
 
 SCHEMA = "doc_id long, text string, source string, weight int"
@@ -89,6 +89,11 @@ def test_quality_measures(spark):
     assert rows[3].kept and rows[0].word_chars == 84
 
 
+def test_every_trusted_document_counts(spark):
+    documents = spark.range(25_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
+    assert set(ratio_weights(documents, documents).first()["weights"]) == {0.0}
+
+
 def test_repeated_windows_equal_a_plain_count(spark):
     chosen = random.Random(5)
     texts = [" ".join(chosen.choices("ab", k=chosen.randrange(40))) for _ in range(60)]
