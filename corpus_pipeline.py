@@ -36,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, those of small sources repeated so that these weigh more."""
-    return mix_sources(docs).select(docs.columns)
+    """Every document in reading order, those of small sources repeated so that these weigh more."""
+    return mix_sources(docs).orderBy("pass", "block_order", F.xxhash64("source", "doc_id")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
