@@ -30,9 +30,14 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group sharing 80 % of their runs of five words."""
-    surplus = similar_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """One document, that of the smallest id, of each group sharing 80 % of their runs of five words.
+
+    Rows are told apart by id and text, so that one which shares only its id with a copy stays.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = similar_groups(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    first = keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first"))
+    return keyed.join(first.select("first._key"), "_key", "left_semi").dropDuplicates(["_key", "doc_id", "text"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from collections import Counter
 
-from corpus_pipeline import mix
+from corpus_pipeline import drop_near_duplicates, mix
 from farebox.llm.mixing import mix_sources
 
 
+def test_a_text_that_shares_its_id_with_a_copy_stays(spark):
+    rows = [(3, "one two three four five six"), (5, "one two three four five six"), (5, "a text of its own"), (5, "a text of its own"), (7, None), (8, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = drop_near_duplicates(spark, documents, "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(3, rows[0][1]), (5, rows[2][1]), (7, None), (8, "")]
+
+
 def test_mixed_documents_stand_in_reading_order(spark):
     rows = [(i, f"a b c {i}", "large" if i % 10 else "small") for i in range(2000)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
