@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from farebox.llm.storage import keep
+
 #: Vectors from which the partitions are learned; all others are placed by them.
 SAMPLE = 8_000
 #: Vectors that a part should hold, and the most parts.
@@ -55,9 +57,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFram
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()["embedding"]
     router = learn_router(np.stack(sample).astype(float), max(1, min(MOST_PARTS, rows // PART_ROWS)), count) if rows else Router(np.zeros((1, 1)), 1)
 
-    placed = _route(vectors, router, 1)
+    placed = keep(_route(vectors, router, 1).drop("rank"))
+    routed = keep(_route(queries, router, router.visits).withColumn("least", F.lit(float("-inf"))))
+    near = keep(_compared(placed, routed.where("rank = 0"), count))
+    # What a query found in its own part is the least that the other parts must offer.
+    reached = near.groupBy(F.col("query_id").alias("vec_id")).agg(F.sort_array(F.collect_list("score"), False).alias("scores"))
+    asking = routed.where("rank > 0").drop("least").join(
+        reached.select("vec_id", F.get("scores", F.lit(count - 1)).alias("least")), "vec_id", "left"
+    ).fillna(float("-inf"), "least")
+    found = near.union(_compared(placed, asking, count))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+
+
+def _compared(placed: DataFrame, routed: DataFrame, count: int) -> DataFrame:
+    """``(query_id, vec_id, score)``: the best of each part that a query visits, none below its ``least``.
+
+    Large parts and those with many queries are split into blocks.
+    """
     sizes = placed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    routed = _route(queries, router, router.visits)
     asked = routed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("query_blocks"))
     dealt = sizes.join(asked, "part")
     keys = ["part", "block", "query_block"]
@@ -75,16 +93,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFram
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return best_matches(
             own["vec_id"].to_numpy(), np.stack(own["embedding"]).astype(float),
-            asking["vec_id"].to_numpy(), np.stack(asking["embedding"]).astype(float), count,
+            asking["vec_id"].to_numpy(), np.stack(asking["embedding"]).astype(float), asking["least"].to_numpy(), count,
         )
 
-    found = (
+    return (
         rows_side.select("vec_id", "embedding", *keys).groupBy(*keys)
-        .cogroup(query_side.select("vec_id", "embedding", *keys).groupBy(*keys))
+        .cogroup(query_side.select("vec_id", "embedding", "least", *keys).groupBy(*keys))
         .applyInPandas(compare, "query_id long, vec_id long, score double")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
@@ -106,17 +122,22 @@ def _route(vectors: DataFrame, router: Router, count: int) -> DataFrame:
                 yield pa.record_batch([*batch.columns, parts], ["vec_id", "embedding", "parts"])
 
     return vectors.mapInArrow(route, "vec_id long, embedding array<double>, parts array<int>").select(
-        "vec_id", "embedding", F.explode("parts").alias("part")
+        "vec_id", "embedding", F.posexplode("parts").alias("rank", "part")
     )
 
 
-def best_matches(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, count: int) -> pd.DataFrame:
-    """The best ``count`` rows for each query, scored so that equal vectors score the same."""
+def best_matches(
+    ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, count: int
+) -> pd.DataFrame:
+    """The best ``count`` rows for each query that score its ``least`` or more; equal vectors score the same."""
     found = []
-    for query_id, query, near in zip(query_ids, queries, queries @ rows.T, strict=True):
+    for query_id, query, bound, near in zip(query_ids, queries, least, queries @ rows.T, strict=True):
         near[ids == query_id] = -np.inf
-        least = np.partition(near, -count)[-count] if count < len(near) else -np.inf
-        close = np.flatnonzero((near >= least - 1e-9 * max(1.0, abs(least))) & (near > -np.inf)) if np.isfinite(least) else np.flatnonzero(near > -np.inf)
+        if count < len(near):
+            bound = max(bound, np.partition(near, -count)[-count])
+        if np.isfinite(bound):
+            near[near < bound - 1e-9 * max(1.0, abs(bound))] = -np.inf
+        close = np.flatnonzero(near > -np.inf)
         scores = (rows[close] * query).sum(axis=1)
         best = np.lexsort((ids[close], -scores))[:count]
         found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[close][best], "score": scores[best]}))
@@ -128,10 +149,14 @@ def _with_one(vectors: np.ndarray) -> np.ndarray:
 
 
 def learn_router(sample: np.ndarray, parts: int, count: int) -> Router:
-    """Fit the classifier to a balanced cut of the sample's neighbour graph, and try how many parts a query needs."""
-    neighbours = np.concatenate([_own_neighbours(sample, start, count) for start in range(0, len(sample), _STRETCH)])
-    target = balanced_cut(sample, neighbours, parts)
-    inputs = _with_one(sample)
+    """Fit the classifier to a balanced cut of the sample's neighbour graph.
+
+    How many parts a query needs is tried on every fifth vector, which takes no part in the fit.
+    """
+    trial = np.arange(len(sample)) % 5 == 4
+    fitted, asked = sample[~trial], sample[trial]
+    target = balanced_cut(fitted, _neighbours(fitted, fitted, count), parts)
+    inputs = _with_one(fitted)
     weights = np.zeros((inputs.shape[1], parts))
     moving = np.zeros_like(weights)
     wanted = np.eye(parts)[target]
@@ -139,24 +164,30 @@ def learn_router(sample: np.ndarray, parts: int, count: int) -> Router:
         logits = inputs @ weights
         chance = np.exp(logits - logits.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
-        moving = 0.9 * moving + inputs.T @ (wanted - chance) / len(sample)
+        moving = 0.9 * moving + inputs.T @ (wanted - chance) / len(fitted)
         weights += 4.0 * moving
     router = Router(weights, parts)
-    order = router.parts(sample, parts)
-    place = np.argsort(order, axis=1)
-    home = order[:, 0]
-    needed = np.take_along_axis(place, home[neighbours], axis=1).ravel()
+    place = np.argsort(router.parts(asked, parts), axis=1)
+    home = router.parts(fitted, 1)[:, 0]
+    needed = np.take_along_axis(place, home[_neighbours(asked, fitted, count)], axis=1).ravel()
     visits = int(np.quantile(needed, TRIAL_RECALL, method="higher")) + 1 if len(needed) else parts
     return router._replace(visits=visits)
 
 
-def _own_neighbours(sample: np.ndarray, start: int, count: int) -> np.ndarray:
-    """Positions of the nearest others for a stretch of the sample, which bounds the products held at once."""
-    near = -(sample[start : start + _STRETCH] @ sample.T)
-    rows = np.arange(len(near))
-    near[rows, start + rows] = np.inf
-    count = min(count, len(sample) - 1)
-    return np.argpartition(near, count - 1, axis=1)[:, :count] if count else np.zeros((len(near), 0), int)
+def _neighbours(asked: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """Positions in ``rows`` of the vectors nearest to each one asked, itself left out.
+
+    Stretches of queries bound the products held at once.
+    """
+    own = asked is rows
+    count = min(count, len(rows) - own)
+    found = [np.zeros((0, count), int)]
+    for start in range(0, len(asked) if count else 0, _STRETCH):
+        near = -(asked[start : start + _STRETCH] @ rows.T)
+        if own:
+            near[np.arange(len(near)), start + np.arange(len(near))] = np.inf
+        found.append(np.argpartition(near, count - 1, axis=1)[:, :count])
+    return np.concatenate(found) if count else np.zeros((len(asked), 0), int)
 
 
 def balanced_cut(sample: np.ndarray, neighbours: np.ndarray, parts: int) -> np.ndarray:

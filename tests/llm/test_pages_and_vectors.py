@@ -7,6 +7,7 @@ import hashlib
 import numpy as np
 import pytest
 
+from farebox.llm import neighbours
 from farebox.llm.html_blocks import page_blocks
 from farebox.llm.main_text import extract_main_text
 from farebox.llm.neighbours import nearest
@@ -81,3 +82,19 @@ def test_neighbours_equal_those_of_all_pairs_where_one_part_holds_all(spark):
         best = [i for i in np.lexsort((np.arange(120), -scores)) if i != query][:5]
         assert found[found["query_id"] == query]["vec_id"].tolist() == best
     assert set(found["query_id"]) == set(range(0, 120, 20))
+
+
+def test_most_neighbours_are_found_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 150)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    random = np.random.default_rng(3)
+    values = random.normal(size=(12, 8)).repeat(250, axis=0) + random.normal(size=(3000, 8)) / 2
+    vectors = spark.createDataFrame(list(enumerate(values.tolist())), "vec_id long, embedding array<double>")
+    found = nearest(vectors, vectors.where("vec_id % 20 = 0"), 10).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        scores = values @ values[query]
+        scores[query] = -np.inf
+        hits += len(set(own["vec_id"]) & set(np.argsort(-scores)[:10]))
+        assert np.allclose(own["score"], scores[own["vec_id"]])
+    assert len(found) == 1500 and hits >= 1350
