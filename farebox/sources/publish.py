@@ -11,7 +11,6 @@ publishes finished tasks, and the marker is written after the whole job.
 from __future__ import annotations
 
 import hashlib
-import time
 import uuid
 from datetime import datetime, timezone
 
@@ -22,8 +21,6 @@ RUN_PREFIX = "run-"
 SUCCESS = "_SUCCESS"
 COMPLETE = "_COMPLETE"
 ELECTED = "elected"
-# How long a reader waits for the name of a run that is just being elected.
-ELECTION_SECONDS = 30
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -81,31 +78,39 @@ def latest_complete(spark: SparkSession, base: str, marker: str = SUCCESS) -> st
     return next((run for run in reversed(run_folders(spark, base)) if is_complete(spark, run, marker)), None)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """A small new file holding ``text``; one that is there already fails the job."""
+    fs, p = _hadoop_path(spark, path)
+    out = fs.create(p, False)
+    out.write(text.encode())
+    out.close()
+
+
 def elect(spark: SparkSession, run: str) -> None:
-    """Make a complete run the one that all readers of its base use, unless another was made so before."""
+    """Make a complete run the one that all readers of its base use, unless another was made so before.
+
+    The run's name is written to a file of its own, which then takes the
+    elected name by a rename that never overwrites.  A stop at any point
+    leaves either no winner or a complete one, so the next run can go on.
+    """
     base, _, name = run.rpartition("/")
-    fs, p = _hadoop_path(spark, f"{base}/{ELECTED}")
-    if fs.exists(p):
-        return
+    vote = f"{base}/vote-{uuid.uuid4().hex}"
+    write_text(spark, vote, name)
+    fs, source = _hadoop_path(spark, vote)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    keep_existing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
     try:
-        out = fs.create(p, False)
+        files.rename(source, hadoop.Path(f"{base}/{ELECTED}"), keep_existing)
     except Py4JJavaError as error:
         if "FileAlreadyExists" not in str(error.java_exception.getClass().getName()):
             raise
-        return
-    out.write(name.encode())
-    out.close()
+        fs.delete(source, False)
 
 
 def elected(spark: SparkSession, base: str) -> str | None:
     """The run chosen by :func:`elect`, or null if there is none yet."""
     fs, p = _hadoop_path(spark, f"{base.rstrip('/')}/{ELECTED}")
-    for _ in range(ELECTION_SECONDS * 10):
-        if not fs.exists(p):
-            return None
-        status = fs.getFileStatus(p)
-        if status.getLen():
-            name = spark.read.text(str(status.getPath())).first()[0]
-            return f"{base.rstrip('/')}/{name}"
-        time.sleep(0.1)
-    raise TimeoutError(f"{p} was created but never written")
+    if not fs.exists(p):
+        return None
+    return f"{base.rstrip('/')}/{spark.read.text(p.toString()).first()[0]}"
