@@ -34,3 +34,30 @@ def align_on_key(left: DataFrame, right: DataFrame, key: str = "ID") -> DataFram
         F.coalesce(F.col(key), F.col(f"__right_{key}")).alias(key),
         *[c for c in joined.columns if c not in (key, f"__right_{key}")],
     )
+
+
+def _placed(table: DataFrame, key: str, side: str) -> DataFrame:
+    """A table read from Parquet with the part file and position of each row."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+    columns = [F.col(c).alias(f"__{side}_{c}" if c == key else c) for c in table.columns]
+    return table.select(part.alias("__part"), F.col("_metadata.row_index").alias("__row"), F.lit(True).alias(f"__in_{side}"), *columns)
+
+
+def align_by_position(left: DataFrame, right: DataFrame, key: str = "ID") -> DataFrame:
+    """Put two saved tables side by side row by row, where ``key`` repeats and can't match them.
+
+    Both must be read from Parquet folders whose parts were written from the
+    same rows in the same order, as topic tables of one saved wave are: the
+    n-th row of a part then belongs to the n-th row of the same part.  A row
+    without a counterpart, or with one of another key, fails the job.  Rows
+    are matched by their own position, so a repeated key costs no more than
+    any other.
+    """
+    places = ["__part", "__row"]
+    joined = _placed(left, key, "left").join(_placed(right, key, "right"), places, "full")
+    a, b = F.col(f"__left_{key}"), F.col(f"__right_{key}")
+    # Each side's marker is null only where the whole row is missing.
+    both = joined.withColumn("__apart", ~a.eqNullSafe(b) | F.col("__in_left").isNull() | F.col("__in_right").isNull())
+    message = F.concat(F.lit("the tables' rows don't correspond at row "), "__row", F.lit(" of part "), "__part")
+    checked = both.where(F.when(F.col("__apart"), F.raise_error(message)).otherwise(F.lit(True)))
+    return checked.select(a.alias(key), *[c for c in (*left.columns, *right.columns) if c != key])

@@ -15,11 +15,13 @@ def chart_series(
     report: DataFrame,
     weights: Sequence[str] = DEFAULT_WEIGHTS,
     series_names: Sequence[str] = CHART_SERIES,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """``(ordinal, label, series, share)``: one row per level row and series.
 
     Footer rows are left out; shares are the report's fractions, null where
-    the report has null.
+    the report has null.  ``keep`` names columns to carry along, such as those
+    that tell several reports apart.
     """
     share_cols = ["unweighted_percent"] + [f"{w}_percent" for w in weights]
     if len(share_cols) != len(series_names):
@@ -31,6 +33,6 @@ def chart_series(
             for name, c in zip(series_names, share_cols)
         ]
     )
-    return levels.select("ordinal", "label", F.explode(pairs).alias("s")).select(
-        "ordinal", "label", "s.series", "s.share"
+    return levels.select(*keep, "ordinal", "label", F.explode(pairs).alias("s")).select(
+        *keep, "ordinal", "label", "s.series", "s.share"
     )

@@ -16,6 +16,58 @@ _SHARES = (
 )
 
 
+#: Standard errors on either side of a change that hold it in 95 of 100 surveys.
+INTERVAL = 1.96
+
+
+def change_precision(
+    earlier: DataFrame,
+    later: DataFrame,
+    levels: Mapping[str, Sequence[str]],
+    weight: str,
+    squares: str,
+) -> DataFrame:
+    """How sure the change of each level's weighted share is between two waves.
+
+    Both inputs are packs of report pages, ``levels`` names the pages to
+    compare and their levels, and ``squares`` is the page's sum of squared
+    ``weight``.  A share ``p`` varies by the sum of ``w² (y - p)²`` over the
+    rows with an answer, divided by the square of their weight, where ``y`` is
+    1 on the level's rows and 0 on others.  That follows from sums of weights
+    and of their squares alone, so one scan of each wave is enough.
+
+    Output: ``report, ordinal, label, linked_change, standard_error, low, high``;
+    all measures are null if a wave has no weight with an answer.
+    """
+    joined = literal_table(
+        earlier.sparkSession,
+        [(report, i + 1, label) for report, labels in levels.items() for i, label in enumerate(labels)],
+        [("report", "string"), ("ordinal", "int"), ("label", "string")],
+    )
+    page = Window.partitionBy("report")
+    shares, variances = [], []
+    for tag, pack in enumerate((earlier, later)):
+        side = pack.where(~F.col("label").isin("Total valid", "Total")).select(
+            F.col("report").alias(f"report_{tag}"), F.col("label").alias(f"label_{tag}"),
+            F.col(f"{weight}_count").alias(f"weight_{tag}"), F.col(f"{squares}_count").alias(f"squares_{tag}"),
+        )
+        joined = joined.join(side, (F.col("report") == F.col(f"report_{tag}")) & (F.col("label") == F.col(f"label_{tag}")), "left")
+        own, own_squares = F.coalesce(f"weight_{tag}", F.lit(0.0)), F.coalesce(f"squares_{tag}", F.lit(0.0))
+        total, all_squares = F.sum(own).over(page), F.sum(own_squares).over(page)
+        share = F.try_divide(own, total)
+        spread = (1 - share) * (1 - share) * own_squares + share * share * (all_squares - own_squares)
+        shares.append(share)
+        variances.append(F.try_divide(spread, total * total))
+    measured = joined.select(
+        "report", "ordinal", "label", (shares[1] - shares[0]).alias("linked_change"), F.sqrt(variances[0] + variances[1]).alias("standard_error")
+    )
+    return measured.select(
+        "*",
+        (F.col("linked_change") - INTERVAL * F.col("standard_error")).alias("low"),
+        (F.col("linked_change") + INTERVAL * F.col("standard_error")).alias("high"),
+    )
+
+
 def _level_rows(report: DataFrame, tag: str) -> DataFrame:
     rows = report.where(~F.col("label").isin("Total valid", "Total"))
     cols = [F.col("label").alias(f"label_{tag}"), F.lit(True).alias(f"present_{tag}")]

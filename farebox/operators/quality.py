@@ -20,6 +20,11 @@ def _encoded(value: Column) -> list[Column]:
     return [F.coalesce(F.length(text).cast("string"), F.lit("-1")), F.lit(":"), F.coalesce(text, F.lit(""))]
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of an exact encoding of ``columns``, null equal to null; different rows never encode alike."""
+    return F.unhex(F.sha2(F.concat(*[part for c in columns for part in _encoded(F.col(c))]), 256))
+
+
 def repeated_ids(loaded: DataFrame, wave: int, id_col: str = "ID") -> DataFrame:
     """``(wave, ID, rows, distinct_rows)`` for IDs on two or more rows.
 
@@ -31,8 +36,7 @@ def repeated_ids(loaded: DataFrame, wave: int, id_col: str = "ID") -> DataFrame:
     The first aggregation is partial, so an ID or a row repeated very often
     costs no more than any other.
     """
-    digest = F.unhex(F.sha2(F.concat(*[part for c in loaded.columns for part in _encoded(F.col(c))]), 256))
-    per_row = loaded.groupBy(F.col(id_col).alias("ID"), digest.alias("digest")).agg(
+    per_row = loaded.groupBy(F.col(id_col).alias("ID"), row_digest(loaded.columns).alias("digest")).agg(
         F.count(F.lit(1)).alias("copies")
     )
     per_id = per_row.groupBy("ID").agg(

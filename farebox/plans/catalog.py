@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farebox.functions.parse import first_timestamp
 from farebox.operators.align import align_on_key
 from farebox.operators.charts import chart_series
-from farebox.operators.compare import compare_waves
+from farebox.operators.compare import change_precision, compare_waves
 from farebox.operators.display import format_report
 from farebox.operators.frequency import DEFAULT_WEIGHTS, frequency_table
 from farebox.operators.lookup import routes_dimension, routes_for_display
@@ -29,8 +29,8 @@ from farebox.operators.quality import (
 )
 from farebox.operators.quality import unmatched_routes as find_unmatched_routes
 from farebox.operators.recode import build_codebook, codebook_levels
-from farebox.plans.jobs import extract_script, save_wave, stage_responses
-from farebox.plans.reports import TOPICS, report_pack, wave_report
+from farebox.plans.jobs import extract_script, publish_waves, save_wave, screen_waves, stage_responses
+from farebox.plans.reports import TOPICS, report_pack, rider_profile, wave_report
 from farebox.plans.topics import (
     DECODED_ANSWERS,
     TOPIC_COLUMNS,
@@ -364,9 +364,6 @@ def compare_age_waves(spark: SparkSession, folder: str) -> DataFrame:
     return compare_waves(report_age_2015(spark, folder), report_age_2023(spark, folder), AGE_BANDS)
 
 
-# --- data-quality checks -----------------------------------------------------------
-
-
 def compare_egress_waves(spark: SparkSession, folder: str) -> DataFrame:
     """Egress shares of both waves over the levels that both questionnaires offer."""
     return compare_waves(
@@ -395,6 +392,24 @@ def compare_route_waves(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def wave_change_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard error and 95 % interval of each change in linked share between the waves."""
+    levels = {"age": AGE_BANDS, "transit_mode": TRANSIT_MODES, "access_abm": ABM_ACCESS_CLASSES}
+    squares = {"squared_linked_weight": F.col("linked_weight") * F.col("linked_weight")}
+    packs = [
+        report_pack(_loaded(spark, folder, year), WAVES[year], _routes(spark, folder), tuple(levels), squares) for year in (2015, 2023)
+    ]
+    return change_precision(*packs, levels, "linked_weight", *squares)
+
+
+def rider_profile_2023(spark: SparkSession, folder: str) -> DataFrame:
+    """Age, access class, income, work and study of the riders of each transit mode."""
+    return rider_profile(_loaded(spark, folder, 2023), WAVE_2023, _routes(spark, folder), _codebook(spark, folder))
+
+
+# --- data-quality checks -----------------------------------------------------------
+
+
 def duplicate_response_ids(spark: SparkSession, folder: str) -> DataFrame:
     """IDs on more than one row per wave, telling exact repeats from conflicts."""
     return repeated_ids(_loaded(spark, folder, 2015), 2015).unionByName(
@@ -517,6 +532,20 @@ def script_extract_2023(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def publish_saved_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Save both waves and publish every report page from the saved tables."""
+    tables = SurveyFolder(spark, folder)
+    output = work_location(spark, "published", source_tag(tables.folder))
+    return publish_waves({year: tables.responses(year) for year in (2015, 2023)}, tables.network(), output)
+
+
+def screen_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses of both waves to set aside before saving, with the reasons."""
+    tables = SurveyFolder(spark, folder)
+    output = work_location(spark, "screened", source_tag(tables.folder))
+    return screen_waves({year: tables.responses(year) for year in (2015, 2023)}, output)
+
+
 # --- further reports ------------------------------------------------------------------
 
 

@@ -10,10 +10,10 @@ counted, and weighted, more than once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.frequency import (
@@ -24,12 +24,16 @@ from farebox.operators.frequency import (
     finish_pages,
     frequency_table,
 )
+from farebox.operators.literal import literal_table
+from farebox.operators.recode import codebook_levels
 from farebox.plans.topics import (
     ACCESS_COLUMNS,
     AGE_COLUMNS,
+    DECODED_ANSWERS,
     TRANSIT_COLUMNS,
     WEIGHT_COLUMNS,
     topic_rows,
+    with_decoded,
 )
 from farebox.plans.waves import (
     ABM_ACCESS_CLASSES,
@@ -106,6 +110,7 @@ def report_pack(
     spec: WaveSpec,
     routes: DataFrame,
     topics: Sequence[str] = ("age", "transit_mode", "access", "access_abm"),
+    more_weights: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Several report pages of one wave in one job, tagged by ``report``.
 
@@ -113,13 +118,16 @@ def report_pack(
     ``(report, key, complete)`` entry per page before the partial
     aggregation, and all pages are finished together from that one small
     aggregated result, with windows partitioned by page.  The job fails,
-    returning nothing, if any page fails.
+    returning nothing, if any page fails.  ``more_weights`` adds weights made
+    from the topic columns, with a count and a percent column each.
     """
     if any(TOPICS[t].key == "route" for t in topics):
         raise ValueError("the route report orders routes by number; run it on its own")
     groups = tuple(dict.fromkeys(g for name in topics for g in TOPICS[name].groups))
     needs_routes = any(TOPICS[name].needs_routes for name in topics)
     rows = topic_rows(loaded, spec, routes if needs_routes else None, reject_ambiguous=True, groups=groups)
+    rows = rows.withColumns(dict(more_weights or {}))
+    weights = (*WEIGHT_COLUMNS, *(more_weights or ()))
     entries = F.array(
         *[
             F.struct(
@@ -130,11 +138,11 @@ def report_pack(
             for name in topics
         ]
     )
-    expanded = rows.select(F.explode(entries).alias("e"), *WEIGHT_COLUMNS).select("e.*", *WEIGHT_COLUMNS)
+    expanded = rows.select(F.explode(entries).alias("e"), *weights).select("e.*", *weights)
     aggregates = expanded.groupBy("report", "key").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("complete")).alias("complete_rows"),
-        *[F.coalesce(F.sum(F.col(w)), F.lit(0.0)).alias(f"sum_{i}") for i, w in enumerate(DEFAULT_WEIGHTS)],
+        *[F.coalesce(F.sum(F.col(w)), F.lit(0.0)).alias(f"sum_{i}") for i, w in enumerate(weights)],
     )
     pages = [
         Page(
@@ -145,4 +153,41 @@ def report_pack(
         )
         for name in topics
     ]
-    return finish_pages(aggregates, pages, DEFAULT_WEIGHTS)
+    return finish_pages(aggregates, pages, weights)
+
+
+def rider_profile(loaded: DataFrame, spec: WaveSpec, routes: DataFrame, codebook: DataFrame) -> DataFrame:
+    """Who rides each transit mode: several topics by mode, unweighted and under both weights.
+
+    One row per ``topic``, ``transit_mode`` and ``label`` that occur together.
+    Shares are those of a label among all labels of its topic within its mode,
+    null where these add up to nothing.  The responses are scanned once and
+    added up before anything is shuffled.
+    """
+    topics = {"age_category": AGE_BANDS, "access_mode_abm": ABM_ACCESS_CLASSES}
+    levels = literal_table(
+        loaded.sparkSession,
+        [(topic, label, i + 1) for topic, labels in topics.items() for i, label in enumerate(labels)],
+        [("topic", "string"), ("label", "string"), ("ordinal", "int")],
+    )
+    for topic, (_, variable) in DECODED_ANSWERS.items():
+        levels = levels.unionByName(codebook_levels(codebook, variable).withColumn("topic", F.lit(topic)))
+    rows = topic_rows(with_decoded(loaded, codebook, list(DECODED_ANSWERS)), spec, routes, keep=tuple(DECODED_ANSWERS))
+    entries = F.array(*[
+        F.struct(F.lit(topic).alias("topic"), F.col(topic).cast("string").alias("label")) for topic in (*topics, *DECODED_ANSWERS)
+    ])
+    counted = (
+        rows.select("transit_mode", *WEIGHT_COLUMNS, F.explode(entries).alias("e")).select("e.*", "transit_mode", *WEIGHT_COLUMNS)
+        .groupBy("topic", "transit_mode", "label")
+        .agg(
+            F.count(F.lit(1)).alias("unweighted_count"),
+            *[F.coalesce(F.sum(w), F.lit(0.0)).alias(f"{w}_count") for w in WEIGHT_COLUMNS],
+        )
+        .where("transit_mode IS NOT NULL AND label IS NOT NULL")
+    )
+    within = Window.partitionBy("topic", "transit_mode")
+    measures = [c for name in ("unweighted", *WEIGHT_COLUMNS) for c in (
+        F.col(f"{name}_count"),
+        F.try_divide(F.col(f"{name}_count"), F.sum(f"{name}_count").over(within)).alias(f"{name}_percent"),
+    )]
+    return counted.join(levels, ["topic", "label"]).select("topic", "transit_mode", "ordinal", "label", *measures)

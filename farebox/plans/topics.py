@@ -25,7 +25,7 @@ from farebox.functions.parse import (
     whole_number,
 )
 from farebox.operators.lookup import attach_mode
-from farebox.operators.recode import decode
+from farebox.operators.recode import decode_answers
 from farebox.plans.waves import (
     ABM_ACCESS_CLASSES,
     AGE_BAND_UPPER_BOUNDS,
@@ -165,11 +165,13 @@ def topic_rows(
     routes: DataFrame | None = None,
     reject_ambiguous: bool = True,
     groups: tuple[str, ...] = ("access", "age", "weights"),
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Topic columns of each response row side by side.
 
     ``groups`` picks the column groups besides the transit columns: any of
-    ``access``, ``age`` and ``weights``.  Without ``routes`` the transit
+    ``access``, ``age`` and ``weights``; ``keep`` names columns of ``loaded``
+    to carry along.  Without ``routes`` the transit
     columns are left out (and no join runs).  With ``reject_ambiguous`` a
     used route with several dimension rows fails the job instead of
     repeating the response; weighted tables need that.  Catalyst prunes
@@ -184,7 +186,7 @@ def topic_rows(
     if routes is not None:
         base = with_transit_mode(loaded, routes, spec, reject_ambiguous)
         lead += ["route", named(F.col("transit_mode"), "transit_mode", spec)]
-    return base.select(*lead, *[named(c, n, spec) for n, c in cols.items()])
+    return base.select(*lead, *[named(c, n, spec) for n, c in cols.items()], *keep)
 
 
 # ---------------------------------------------------------------------------
@@ -229,12 +231,8 @@ DECODED_ANSWERS: dict[str, tuple[str, str]] = {
 
 
 def with_decoded(loaded: DataFrame, codebook: DataFrame, outputs: list[str]) -> DataFrame:
-    """Add decoded answer columns; each is one lookup join."""
-    rows = loaded
-    for out in outputs:
-        code_col, variable = DECODED_ANSWERS[out]
-        rows = decode(rows, code_col, codebook, variable, out)
-    return rows
+    """Add decoded answer columns."""
+    return decode_answers(loaded, codebook, {out: DECODED_ANSWERS[out] for out in outputs})
 
 
 def decoded_table(loaded: DataFrame, codebook: DataFrame, outputs: list[str]) -> DataFrame:

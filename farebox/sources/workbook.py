@@ -25,14 +25,16 @@ import io
 import re
 import sys
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The decoder runs in executor Python workers; ship this module's code with
 # the job so executors need no installed copy of the package.
@@ -146,8 +148,15 @@ class _Workbook:
             return str(int(number))
         return repr(number)
 
-    def rows(self, target: str) -> Iterator[tuple[int, dict[int, str]]]:
-        """``(sheet_row, {column index: text})`` for each non-empty row."""
+    def target(self, sheet: str) -> str | None:
+        """Where the archive keeps a sheet, if it has it."""
+        return dict(self.sheets).get(sheet)
+
+    def rows(self, target: str, wanted: Container[int] | None = None) -> Iterator[tuple[int, dict[int, str]]]:
+        """``(sheet_row, {column index: text})`` for each row.
+
+        Cells outside ``wanted`` columns aren't decoded; it may change between rows.
+        """
         with self.zip.open(target) as stream:
             next_row = 1
             for _, element in ElementTree.iterparse(stream, events=("end",)):
@@ -162,7 +171,7 @@ class _Workbook:
                         continue
                     ref = cell.get("r")
                     position = _column_index(ref) if ref else position
-                    text = self.cell_text(cell)
+                    text = self.cell_text(cell) if wanted is None or position in wanted else None
                     if text is not None and text != "":
                         cells[position] = text
                     position += 1
@@ -210,6 +219,16 @@ def workbook_rows(
             yield pd.DataFrame(batch, columns=["workbook", "sheet", "sheet_row", "cells"])
 
 
+def _workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "content")
+    )
+
+
 def read_workbooks(
     spark: SparkSession,
     folder: str,
@@ -217,13 +236,7 @@ def read_workbooks(
     batch_rows: int = 10_000,
 ) -> DataFrame:
     """Every row of every sheet (or of ``sheets``) of the ``.xlsx`` files in ``folder``."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "content")
-    )
+    files = _workbook_files(spark, folder)
     wanted = list(sheets) if sheets is not None else None
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -234,6 +247,67 @@ def read_workbooks(
     return files.mapInPandas(decode, CELL_ROWS_SCHEMA)
 
 
+class _Headed:
+    """The columns of a sheet that are read: all in the header row, then those found to be asked for."""
+
+    def __init__(self) -> None:
+        self.places: dict[int, str] | None = None
+
+    def __contains__(self, position: int) -> bool:
+        return self.places is None or position in self.places
+
+
+def sheet_columns(
+    name: str, content: bytes, sheet: str, columns: Sequence[str], required: Sequence[str] = (), batch_rows: int = 10_000
+) -> Iterator[pa.RecordBatch]:
+    """A sheet's rows as text, one field for each of ``columns``; other columns aren't decoded."""
+    book = _Workbook(content)
+    target = book.target(sheet)
+    if target is None:
+        raise ValueError(f"{name} has no sheet {sheet}")
+    asked, rows = _Headed(), []
+
+    def batch() -> pa.RecordBatch:
+        return pa.record_batch([pa.array([row.get(c) for row in rows], pa.string()) for c in columns], list(columns))
+
+    for _, cells in book.rows(target, asked):
+        if asked.places is None:
+            header = _column_names(cells)
+            absent = [c for c in required if c not in header.values()]
+            if absent:
+                raise ValueError(f"sheet {sheet} of {name} lacks required columns: {', '.join(absent)}")
+            asked.places = {place: c for place, c in header.items() if c in columns}
+            continue
+        rows.append({asked.places[place]: text for place, text in cells.items()})
+        if len(rows) >= batch_rows:
+            yield batch()
+            rows.clear()
+    if asked.places is None and required:
+        raise ValueError(f"sheet {sheet} of {name} lacks required columns: {', '.join(required)}")
+    if rows:
+        yield batch()
+
+
+def read_sheet(
+    spark: SparkSession, folder: str, sheet: str, columns: Sequence[str], required: Sequence[str] = ()
+) -> DataFrame:
+    """One sheet of every ``.xlsx`` file in ``folder`` as a table of text ``columns``.
+
+    Cells keep their text exactly; blank ones, and columns that a workbook
+    lacks, are null.  A workbook without the sheet, or whose header lacks a
+    ``required`` column, fails the job.
+    """
+    wanted, needed = list(columns), list(required)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for files in batches:
+            for path, content in zip(files.column(0), files.column(1)):
+                yield from sheet_columns(path.as_py(), content.as_py(), sheet, wanted, needed)
+
+    schema = StructType([StructField(c, StringType()) for c in wanted])
+    return _workbook_files(spark, folder).mapInArrow(decode, schema)
+
+
 def sheet_table(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Project sheet rows onto declared columns (absent cells become null)."""
     cols: list[Column | str] = list(keep)

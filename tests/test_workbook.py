@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from farebox.sources.workbook import read_workbooks, sheet_table
+from farebox.sources.workbook import read_sheet, read_workbooks, sheet_table
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -81,3 +82,18 @@ def test_only_requested_sheets_are_read(spark, scratch):
     _write(f"{scratch}/survey.xlsx")
     rows = read_workbooks(spark, scratch, sheets=["data dictionary"]).collect()
     assert [(r["sheet"], r["sheet_row"]) for r in rows] == [("data dictionary", 2)]
+
+
+def test_a_sheet_reads_as_a_table_of_its_declared_columns(spark, scratch):
+    _write(f"{scratch}/survey.xlsx")
+    rows = read_sheet(spark, scratch, "OD_RESULTS", ["COMMENTS", "ID", "LANGUAGE"], required=["ID"])
+    assert rows.columns == ["COMMENTS", "ID", "LANGUAGE"]
+    assert [tuple(r) for r in rows.collect()] == [("Rich text", "2001", None), (" NA", "2002", None)]
+
+
+def test_a_missing_sheet_or_required_column_fails(spark, scratch):
+    _write(f"{scratch}/survey.xlsx")
+    with pytest.raises(Exception, match="no sheet RESULTS"):
+        read_sheet(spark, scratch, "RESULTS", ["ID"]).collect()
+    with pytest.raises(Exception, match="lacks required columns: LANGUAGE"):
+        read_sheet(spark, scratch, "OD_RESULTS", ["ID"], required=["ID", "LANGUAGE"]).collect()
