@@ -110,9 +110,12 @@ def ratio_weights(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with the array of log ratios per bucket, each side smoothed by one count a bucket.
 
     ``trusted(doc_id)`` names the trusted documents.  Without any, all
-    weights are equal and every text gets the same ratio.
+    weights are equal and every text gets the same ratio.  Texts are dealt by
+    ``doc_id`` however few documents are trusted, so that what a run needs
+    grows evenly with the corpus.
     """
-    marked = documents.select("doc_id", "text").join(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)), "doc_id", "left")
+    marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)).hint("merge")
+    marked = documents.select("doc_id", "text").join(marks, "doc_id", "left")
     counts = (
         marked.select("trusted", F.explode(_ngrams(F.col("text"))).alias("ngram"))
         .select("trusted", _bucket(F.col("ngram")).alias("bucket"))
