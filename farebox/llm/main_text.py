@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.html_blocks import PARAGRAPHS, Block, page_blocks
-from farebox.llm.storage import values
+from farebox.llm.storage import values, written
 
 #: Share of a host's pages on which a token of its template must occur.
 TEMPLATE_SHARE = 0.5
@@ -43,7 +43,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     other columns are ignored.
     """
     pages = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit("")).alias("host"))
-    templates = host_templates(pages)
+    # Templates are written, so Spark knows their size and need not shuffle the pages.
+    templates = written(host_templates(pages))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -67,7 +67,8 @@ def mix_sources(
     budget is reached.  Reading order is ``pass, block_order``.
 
     Null sources form a source of their own.  A source without words counts
-    as one of one word.  Rows with equal ids share a block and stay apart.
+    as one of one word; a null text has none.  Rows with equal ids share a
+    block and stay apart.  An empty table gives no rows.
     """
     documents = documents.drop("pass", "block_order", "weight", "_block")
     dealt = documents.withColumn("_block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int"))
@@ -95,5 +96,5 @@ def mix_sources(
         F.expr(f"sum(words) over ({running})").alias("read"),
     ).where(F.col("pass") * F.col("tokens") + F.col("read") - F.col("words") / 2 <= F.col("quota") * (1 + 1e-9))
     return dealt.join(
-        schedule, F.col(source).eqNullSafe(F.col("_name")) & (F.col("_block") == F.col("_part"))
+        schedule, dealt[source].eqNullSafe(schedule["_name"]) & (dealt["_block"] == schedule["_part"])
     ).select(*(dealt[c] for c in documents.columns), "pass", "block_order", "weight")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.storage import written
+
 #: Share of a site's pages from which a line counts as boilerplate.
 BOILERPLATE_RATIO = 0.05
-#: Pages that must carry a line at least, so that small sites keep their text.
-LEAST_PAGES = 5
+#: Pages that must carry a line at least: what stands on one page alone repeats nothing.
+LEAST_PAGES = 2
 
 
 def drop_site_boilerplate(
@@ -22,28 +24,43 @@ def drop_site_boilerplate(
     boilerplate.  Lines are compared without the blanks around them; blank
     lines stay.  Every row stays, with an empty text if all its lines go; a
     null text stays null.  Pages with a null site form a site of their own.
+    An empty table gives no rows.  Other columns stay, but for one named
+    ``dropped_lines``.
     """
-    documents = documents.drop("dropped_lines", "_boilerplate")
-    lines = F.filter(
-        F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r\x0b\f"))), lambda line: line != ""
+    documents = documents.drop("dropped_lines")
+    # A site has few boilerplate lines, as each fills a share of its pages.  The
+    # table is written, so Spark knows its size and need not shuffle the texts.
+    boilerplate = written(site_boilerplate(documents.select(F.col(site).alias("site"), "text"), ratio, least_pages))
+    # Documents travel as one column, whatever their own columns are called.
+    whole = documents.select(F.struct("*").alias("document"), F.col(site).alias("own_site"))
+    joined = whole.join(boilerplate, F.col("own_site").eqNullSafe(F.col("site")), "left")
+    lines = F.split("document.text", "\n")
+    kept = F.when(F.col("boilerplate").isNotNull(), F.filter(lines, lambda line: ~F.array_contains(F.col("boilerplate"), _line(line))))
+    own = lambda name: F.col("document").getField(name)
+    return joined.withColumn("kept", kept).select(
+        *((F.coalesce(F.array_join("kept", "\n"), own(c)) if c == "text" else own(c)).alias(c) for c in documents.columns),
+        F.coalesce(F.size(lines) - F.size("kept"), F.lit(0)).alias("dropped_lines"),
     )
-    pages = documents.select(F.col(site).alias("_site"), F.xxhash64("text").alias("page"), lines.alias("lines"))
-    totals = pages.groupBy("_site").agg(F.count_distinct("page").alias("pages"))
-    boilerplate = (
-        pages.select("_site", "page", F.explode(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))).alias("line"))
-        .groupBy("_site", "line").agg(F.count_distinct("page").alias("carrying"))
+
+
+def site_boilerplate(pages: DataFrame, ratio: float, least_pages: int) -> DataFrame:
+    """``(site, boilerplate)``: the hashes of each site's boilerplate lines, from ``pages(site, text)``."""
+    lines = F.filter(F.transform(F.split("text", "\n"), _blanks_off), lambda line: line != "")
+    pages = pages.select("site", F.xxhash64("text").alias("page"), F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line))).alias("lines"))
+    totals = pages.groupBy(F.col("site").alias("total_site")).agg(F.count_distinct("page").alias("pages"))
+    return (
+        pages.select("site", "page", F.explode("lines").alias("line"))
+        .groupBy("site", "line").agg(F.count_distinct("page").alias("carrying"))
         .where(F.col("carrying") >= least_pages)
-        .join(totals.withColumnRenamed("_site", "_total_site"), F.col("_site").eqNullSafe(F.col("_total_site")))
+        .join(totals, F.col("site").eqNullSafe(F.col("total_site")))
         .where(F.col("carrying") > ratio * F.col("pages"))
-        .groupBy("_site").agg(F.collect_list("line").alias("_boilerplate"))
-    )
-    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(
-        F.col("_boilerplate"), F.xxhash64(F.btrim(line, F.lit(" \t\r\x0b\f")))
-    ))
-    marked = documents.join(boilerplate, F.col(site).eqNullSafe(F.col("_site")), "left").withColumn(
-        "_kept", F.when(F.col("_boilerplate").isNotNull(), kept)
-    )
-    return marked.select(
-        *(F.coalesce(F.array_join("_kept", "\n"), "text").alias(c) if c == "text" else documents[c] for c in documents.columns),
-        F.coalesce(F.size(F.split("text", "\n")) - F.size("_kept"), F.lit(0)).alias("dropped_lines"),
+        .groupBy("site").agg(F.collect_list("line").alias("boilerplate"))
     )
+
+
+def _blanks_off(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\x0b\f"))
+
+
+def _line(line: Column) -> Column:
+    return F.xxhash64(_blanks_off(line))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    A cluster names it in ``spark.checkpoint.dir``.  Where that is unset, as
-    on a single machine, a temporary folder is made and used instead.
+    A cluster names it in ``spark.checkpoint.dir`` and fails without it.  On a
+    single machine, a temporary folder is made and used instead.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -21,6 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     current = context.getCheckpointDir()
     if current is None:
+        if not context.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set: name a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
         current = context.getCheckpointDir()
     return current
@@ -35,6 +38,14 @@ def keep(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def written(table: DataFrame) -> DataFrame:
+    """The same rows, written to the shared folder and read back, so that Spark knows their size when it plans a join."""
+    spark = table.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def values(column: pa.Array) -> Iterator:
     """A column's values one at a time, so that a batch of long texts isn't held twice."""
     return (value.as_py() for value in column)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -113,9 +114,35 @@ def test_lines_of_many_pages_go_and_null_texts_stay(spark):
     assert [r.text for r in found] == [f"own {i}\n" for i in range(10)] + [None, "menu"]
 
 
+def test_boilerplate_equals_a_plain_count(spark):
+    chosen = random.Random(8)
+    rows = []
+    for i in range(400):
+        lines = [f" line {chosen.randrange(40)} " if chosen.random() < 0.3 else f"own {i} {k}" for k in range(chosen.randrange(6))]
+        rows.append((i, "\n".join(lines), chosen.choice(["a", "a", "b", None, f"small {i % 9}"]), "x", "y"))
+    rows += [(400 + i, "only page\nof its site", f"single {i}", "x", "y") for i in range(2)] + [(402, "word " * 300_000, "a", "x", "y")]
+    pages = {}
+    for _, text, site, *_ in rows:
+        pages.setdefault(site, set()).add(text)
+    carrying = {site: Counter(line for text in own for line in {line.strip() for line in text.split("\n")}) for site, own in pages.items()}
+    wanted = {}
+    for i, text, site, *_ in rows:
+        kept = [line for line in text.split("\n") if not line.strip() or not (
+            carrying[site][line.strip()] >= 2 and carrying[site][line.strip()] > 0.1 * len(pages[site])
+        )]
+        wanted[i] = "\n".join(kept)
+    # The last two columns bear names that the operator uses itself.
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, site string, boilerplate string")
+    found = drop_site_boilerplate(documents, ratio=0.1)
+    assert found.columns == [*documents.columns, "dropped_lines"]
+    assert {r.doc_id: r.text for r in found.collect()} == wanted and wanted[400] == rows[400][1]
+
+
 def test_mixing_reads_all_and_small_sources_more_often(spark):
     rows = [(i, "a b c d", "large" if i % 10 else None, 0) for i in range(2000)]
-    found = mix_sources(spark.createDataFrame(rows, SCHEMA), entropy_share=1.0, max_repeats=3.0)
+    documents = spark.createDataFrame(rows, SCHEMA).withColumn("_name", F.lit("x")).withColumn("_part", F.lit(1))
+    found = mix_sources(documents, entropy_share=1.0, max_repeats=3.0)
+    assert found.columns == ["doc_id", "text", "source", "_name", "_part", "pass", "block_order", "weight"]
     counts = {r["source"]: (r["count"], r["ids"]) for r in found.groupBy("source").agg(F.count("*").alias("count"), F.count_distinct("doc_id").alias("ids")).collect()}
     assert counts["large"] == (1800, 1800) and counts[None][1] == 200 and 590 <= counts[None][0] <= 610
 
