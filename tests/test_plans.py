@@ -44,7 +44,7 @@ def test_report_pack_scans_responses_once(spark, data_dir):
     assert len(_scans(text, "responses_2015")) == 1
 
 
-def test_decoding_broadcasts_the_codebook(spark, data_dir):
+def test_decoding_reads_the_dictionary_once_and_joins_nothing(spark, data_dir):
     text = _formatted(spark, catalog.employment(spark, str(data_dir / "sf0.001")))
-    assert text.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in text
+    assert len(_scans(text, "data_dictionary")) == 1 and "Join" not in text
     assert len(_scans(text, "responses_2023")) == 1
