@@ -29,8 +29,8 @@ from farebox.operators.quality import (
 )
 from farebox.operators.quality import unmatched_routes as find_unmatched_routes
 from farebox.operators.recode import build_codebook, codebook_levels
-from farebox.plans.jobs import extract_script, publish_waves, save_wave, screen_waves, stage_responses
-from farebox.plans.reports import TOPICS, report_pack, rider_profile, wave_report
+from farebox.plans.jobs import extract_script, publish_waves, release_responses, save_wave, screen_waves, stage_responses
+from farebox.plans.reports import TOPICS, report_pack, rider_profile, same_mix_change, wave_report
 from farebox.plans.topics import (
     DECODED_ANSWERS,
     TOPIC_COLUMNS,
@@ -407,6 +407,11 @@ def rider_profile_2023(spark: SparkSession, folder: str) -> DataFrame:
     return rider_profile(_loaded(spark, folder, 2023), WAVE_2023, _routes(spark, folder), _codebook(spark, folder))
 
 
+def access_change_same_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the change in access to transit remains with the same mix of ages and transit modes."""
+    return same_mix_change(*[topic_rows(_loaded(spark, folder, year), WAVES[year], _routes(spark, folder)) for year in (2015, 2023)])
+
+
 # --- data-quality checks -----------------------------------------------------------
 
 
@@ -546,6 +551,13 @@ def screen_responses(spark: SparkSession, folder: str) -> DataFrame:
     return screen_waves({year: tables.responses(year) for year in (2015, 2023)}, output)
 
 
+def public_release_2023(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the 2023 responses without identifiers or traits that few riders share."""
+    tables = SurveyFolder(spark, folder)
+    output = work_location(spark, "released", source_tag(tables.path("responses_2023")))
+    return release_responses(tables.responses(2023), tables.network(), tables.dictionary(), output)
+
+
 # --- further reports ------------------------------------------------------------------
 
 

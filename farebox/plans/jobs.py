@@ -17,29 +17,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.charts import chart_series
+from farebox.operators.deliveries import delivery_changes
 from farebox.operators.display import format_report
 from farebox.operators.lookup import routes_dimension
 from farebox.operators.recode import build_codebook
+from farebox.operators.release import hide_rare_traits
 from farebox.operators.screening import repeated_id_rows, with_reasons
 from farebox.plans.reports import report_pack
 from farebox.plans.topics import (
+    DECODED_ANSWERS,
+    WEIGHT_COLUMNS,
     access_egress_table,
     age_table,
     script_wide,
     topic_rows,
     transit_mode_table,
     weights_table,
+    with_decoded,
 )
 from farebox.plans.waves import WAVE_2023, WAVES, WaveSpec
 from farebox.sources.publish import (
     COMPLETE,
+    elected,
     latest_complete,
     mark_complete,
     new_run_path,
     write_text,
 )
 from farebox.sources.responses import load_responses
-from farebox.sources.staging import stage_once
+from farebox.sources.staging import restage, stage_once
 from farebox.sources.workbook import read_sheet
 
 WAVE_TABLES = ("routes", "results", "transit_mode", "access_egress_mode", "age", "weights")
@@ -48,6 +54,10 @@ PAGE_TABLES = ("reports", "display", "charts")
 SOURCES = "sources.json"
 # The sheet of a survey workbook that holds the responses.
 RESPONSE_SHEET = "OD_RESULTS"
+# What a public file may tell about a rider, most useful first.
+PUBLIC_TRAITS = (
+    "transit_mode", "age_category", "access_mode_abm", "student_status", "employment_status", "hh_income", "hh_employed",
+)
 
 
 def save_wave(responses: DataFrame, network: DataFrame, spec: WaveSpec, output: str) -> DataFrame:
@@ -199,6 +209,35 @@ def stage_responses(responses: DataFrame, staging: str, spec: WaveSpec = WAVE_20
     return stage_once(load_responses(responses, spec), staging)
 
 
+def refresh_staged(responses: DataFrame, staging: str, spec: WaveSpec = WAVE_2023) -> DataFrame:
+    """Replace the staged responses by a new delivery of the sheet; return what changed per response ID.
+
+    See :func:`farebox.operators.deliveries.delivery_changes`.  If nothing was
+    staged yet, every ID counts as added.
+    """
+    spark = responses.sparkSession
+    delivery = load_responses(responses, spec)
+    earlier = elected(spark, staging)
+    before = spark.read.schema(delivery.schema).parquet(earlier) if earlier else delivery.limit(0)
+    return delivery_changes(before, restage(delivery, staging), new_run_path(f"{staging.rstrip('/')}/changes"))
+
+
+def release_responses(responses: DataFrame, network: DataFrame, dictionary: DataFrame, output: str) -> DataFrame:
+    """Write the 2023 responses as a table fit for the public and return it.
+
+    One row per response with both weights and, of :data:`PUBLIC_TRAITS`, as
+    many as enough riders share (see :func:`farebox.operators.release.hide_rare_traits`);
+    weighted totals stay as they are.
+    """
+    spark = responses.sparkSession
+    answers = with_decoded(load_responses(responses, WAVE_2023), build_codebook(dictionary), list(DECODED_ANSWERS))
+    rows = topic_rows(answers, WAVE_2023, routes_dimension(network), keep=tuple(DECODED_ANSWERS))
+    run = new_run_path(output)
+    hide_rare_traits(rows.select("ID", *PUBLIC_TRAITS, *WEIGHT_COLUMNS), PUBLIC_TRAITS, f"{run}/steps").write.parquet(f"{run}/responses")
+    mark_complete(spark, run)
+    return spark.read.parquet(f"{run}/responses")
+
+
 def extract_script(
     responses: DataFrame,
     network: DataFrame,

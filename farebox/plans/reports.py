@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from farebox.operators.frequency import (
 )
 from farebox.operators.literal import literal_table
 from farebox.operators.recode import codebook_levels
+from farebox.operators.reweight import mix_factors
 from farebox.plans.topics import (
     ACCESS_COLUMNS,
     AGE_COLUMNS,
@@ -191,3 +193,46 @@ def rider_profile(loaded: DataFrame, spec: WaveSpec, routes: DataFrame, codebook
         F.try_divide(F.col(f"{name}_count"), F.sum(f"{name}_count").over(within)).alias(f"{name}_percent"),
     )]
     return counted.join(levels, ["topic", "label"]).select("topic", "transit_mode", "ordinal", "label", *measures)
+
+
+def same_mix_change(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """How the linked shares of the access classes change, as they are and with the later wave's riders.
+
+    Both inputs are topic rows.  Complete rows with a linked weight above zero
+    count; later rows of an age band or transit mode without earlier rows
+    don't.  ``adjusted_share_2015`` weights the earlier rows so that their
+    shares by age band and by transit mode are the later wave's.
+
+    Each wave is added up to one row per combination of declared levels, a few
+    hundred at most whatever its size; factors are fitted to these.
+    """
+    levels = AGE_BANDS, TRANSIT_MODES, ABM_ACCESS_CLASSES
+    places = [{label: place for place, label in enumerate(labels)} for labels in levels]
+    waves = []
+    for rows in (earlier, later):
+        weight = F.when(F.col("linked_weight") > 0, F.col("linked_weight"))
+        # All rows are grouped, and both weights read, so that a bad answer on any row fails the job.
+        cells = rows.groupBy("age_category", "transit_mode", "access_mode_abm").agg(F.sum(weight).alias("weight"), F.count("unlinked_weight").alias("read"))
+        sums = np.zeros([len(labels) for labels in levels])
+        for *key, weight, _ in cells.collect():
+            if weight is not None and None not in key:
+                sums[tuple(own[label] for own, label in zip(places, key))] = weight
+        waves.append(sums)
+    old, new = waves
+    new = new * (old.sum(axis=(1, 2)) > 0)[:, None, None] * (old.sum(axis=(0, 2)) > 0)[None, :, None]
+    measures = np.full((3, len(ABM_ACCESS_CLASSES)), None)
+    if new.any():
+        total = new.sum()
+        ages, modes = mix_factors(old.sum(axis=2), new.sum(axis=(1, 2)) / total, new.sum(axis=(0, 2)) / total)
+        adjusted = old * ages[:, None, None] * modes[None, :, None]
+        measures = np.array([w.sum(axis=(0, 1)) / w.sum() for w in (old, adjusted, new)])
+    shares = literal_table(
+        earlier.sparkSession,
+        [(place + 1, label, *own) for place, (label, own) in enumerate(zip(ABM_ACCESS_CLASSES, measures.T.tolist()))],
+        [("ordinal", "int"), ("label", "string"), ("share_2015", "double"), ("adjusted_share_2015", "double"), ("share_2023", "double")],
+    )
+    return shares.select(
+        "*",
+        (F.col("share_2023") - F.col("share_2015")).alias("change"),
+        (F.col("share_2023") - F.col("adjusted_share_2015")).alias("adjusted_change"),
+    )

@@ -86,12 +86,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
-def elect(spark: SparkSession, run: str) -> None:
-    """Make a complete run the one that all readers of its base use, unless another was made so before.
+def elect(spark: SparkSession, run: str, replace: bool = False) -> None:
+    """Make a complete run the one that all readers of its base use.
 
-    The run's name is written to a file of its own, which then takes the
-    elected name by a rename that never overwrites.  A stop at any point
-    leaves either no winner or a complete one, so the next run can go on.
+    If another was made so before, that one stays, unless ``replace`` is set:
+    then readers change over to ``run``.  Every election has a file of its own,
+    and the latest counts.
+    """
+    base = run.rpartition("/")[0]
+    turn = len(_elections(spark, base)) if replace else 0
+    while not _claim(spark, run, f"{base}/{ELECTED}-{turn:06d}" if turn else f"{base}/{ELECTED}") and replace:
+        turn += 1
+
+
+def _claim(spark: SparkSession, run: str, election: str) -> bool:
+    """Write the run's name as the winner of an election, unless that has one.
+
+    The name is written to a file of its own, which then takes the election's
+    name by a rename that never overwrites.  A stop at any point leaves either
+    no winner or a complete one, so the next run can go on.
     """
     base, _, name = run.rpartition("/")
     vote = f"{base}/vote-{uuid.uuid4().hex}"
@@ -101,16 +114,24 @@ def elect(spark: SparkSession, run: str) -> None:
     files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
     keep_existing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
     try:
-        files.rename(source, hadoop.Path(f"{base}/{ELECTED}"), keep_existing)
+        files.rename(source, hadoop.Path(election), keep_existing)
     except Py4JJavaError as error:
         if "FileAlreadyExists" not in str(error.java_exception.getClass().getName()):
             raise
         fs.delete(source, False)
+        return False
+    return True
+
+
+def _elections(spark: SparkSession, base: str) -> list[str]:
+    """Files that name a winner, oldest first."""
+    fs, p = _hadoop_path(spark, base)
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()] if fs.exists(p) else []
+    return sorted(name for name in names if name.startswith(ELECTED))
 
 
 def elected(spark: SparkSession, base: str) -> str | None:
     """The run chosen by :func:`elect`, or null if there is none yet."""
-    fs, p = _hadoop_path(spark, f"{base.rstrip('/')}/{ELECTED}")
-    if not fs.exists(p):
-        return None
-    return f"{base.rstrip('/')}/{spark.read.text(p.toString()).first()[0]}"
+    base = base.rstrip("/")
+    elections = _elections(spark, base)
+    return f"{base}/{spark.read.text(f'{base}/{elections[-1]}').first()[0]}" if elections else None
