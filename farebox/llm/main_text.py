@@ -4,7 +4,8 @@ Tokens of a page are its containers and its texts, each told apart by the path
 of containers above it.  Tokens that occur equally often on every page of a
 host form an equivalence class.  Classes whose tokens nest make up the host's
 template; what its places hold beyond the template's own text is extracted.
-Paragraphs of the main text stay even if every page repeats them.
+Paragraphs of the main text stay even if every page repeats them, unless they
+stand in an element whose name leaves open whether it is part of the article.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Blocks are joined by an empty line.  Text is empty if the page is null,
     has no text, or none outside menus, notices and the like.  Pages without
     a host share a template of their own.  Repeated rows keep a row each;
-    other columns are ignored.
+    other columns are ignored.  An empty table gives no rows.
     """
     pages = pages.select("page_id", "url", "html", F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit("")).alias("host"))
     # Templates are written, so Spark knows their size and need not shuffle the pages.
@@ -167,7 +168,7 @@ def main_blocks(blocks: list[Block], main: str | None, fixed: frozenset[int]) ->
         main = main_container({token: chars for token, (_, chars) in page_tokens(blocks).items() if token and "#" not in token})
     return [
         block.text for block in own
-        if (block.element in PARAGRAPHS and (main is None or _within(block.path, main))) or _number(block.text) not in fixed
+        if (block.element in PARAGRAPHS and not block.unsure and (main is None or _within(block.path, main))) or _number(block.text) not in fixed
     ]
 
 

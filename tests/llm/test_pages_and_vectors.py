@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -98,3 +99,28 @@ def test_most_neighbours_are_found_in_many_parts(spark, monkeypatch):
         hits += len(set(own["vec_id"]) & set(np.argsort(-scores)[:10]))
         assert np.allclose(own["score"], scores[own["vec_id"]])
     assert len(found) == 1500 and hits >= 1350
+
+
+ARTICLE = (
+    "<nav>Home</nav><article><h1>Title {0}</h1><div class=section-header><p>Part {0}</p></div><div class=related><p>Kin of {0}</p></div>"
+    "<div class='login-howto'><p>Log in {0}</p></div><div id=search-results-discussion><p>Found {0}</p></div>"
+    "<div class='share-box'><p>Tell your friends</p></div><div class=ad>Buy {0}</div><p>As always</p></article>"
+)
+
+
+def test_within_an_article_the_template_decides_on_unsure_elements(spark):
+    rows = [(i, f"http://a.example/{i}", ARTICLE.format(i)) for i in range(6)] + [(6, "http://b.example/", ARTICLE.format(6))]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    own = "Title {0}|Part {0}|Kin of {0}|Log in {0}|Found {0}|"
+    # Six pages show that a host repeats its sharing box; one page can't.
+    wanted = [own.format(i) + "As always" for i in range(6)] + [own.format(6) + "Tell your friends|As always"]
+    assert [r.text.split("\n\n") for r in found] == [text.split("|") for text in wanted]
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<form>", "<div class=menu>", "<canvas>", "<p><select>", "<div></ul>"])
+def test_elements_that_never_close_take_little_memory_and_time(piece):
+    tracemalloc.start()
+    blocks = page_blocks("<article>Before" + piece * 30_000 + "deep</article>")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert blocks[0].text.startswith("Before") and peak < 100 << 20
