@@ -1,4 +1,9 @@
-"""Licence notices in texts, found through a positional index of their rare words."""
+"""Licence notices in texts, found through a positional index of their rare words.
+
+The index holds the rarest words of each passage with their places in it.  A
+text's words are looked up there, and a passage may start where the places of
+at least two of its rare words agree.  Only there is it compared in full.
+"""
 
 from __future__ import annotations
 
@@ -10,29 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.licence_texts import PASSAGES, PHRASES
 from farebox.llm.storage import values
 
-#: Phrases that must stand word for word: label and phrase.
-PHRASES = {
-    "cc-by": "cc by",
-    "gpl": "general public license",
-    "reserved": "all rights reserved",
-}
-#: Longer notices, of which a few words may differ: label, text, and key phrases that must stand word for word.
-NOTICES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", ("apache license",)),
-    "mit": ("permission is hereby granted free of charge to any person obtaining a copy of this software", ("permission is hereby granted",)),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted", ("source and binary forms",)),
-    "mpl-2.0": ("this source code form is subject to the terms of the mozilla public license", ("mozilla public license",)),
-    "lgpl": ("gnu lesser general public license", ("lesser general public license",)),
-    "agpl": ("gnu affero general public license", ("affero general public license",)),
-    "unlicense": ("this is free and unencumbered software released into the public domain", ("unencumbered software",)),
-    "cc-by-sa": ("creative commons attribution sharealike", ("attribution sharealike",)),
-}
-#: Share of a notice's words, weighted by rarity, that must stand at their places.
+#: Share of a passage's words, weighted by rarity, that must stand at their places.
 LEAST_SHARE = 0.8
-#: Rare words of a notice through which it is looked up; one may be changed in the text.
-ANCHORS = 2
 
 _LETTERS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -47,16 +34,17 @@ def licence_words(text: str | None) -> list[bytes]:
 def scan_licences(documents: DataFrame) -> DataFrame:
     """One row per row of ``documents(doc_id, text)``, with what licence notices its whole text holds.
 
-    ``n_base`` counts the places of :data:`PHRASES`, ``first_word`` and
+    ``n_base`` counts the places of the phrases, ``first_word`` and
     ``last_word`` are the smallest and largest of their word numbers from 0,
     null if there are none.  ``base_labels`` names the phrases and ``labels``
-    the notices too, each once, sorted and joined by commas.  ``score`` is the
-    best share of a notice found, 0 to 1.  A null text counts as empty; other
-    columns are ignored; repeated rows keep a row each.
+    the passages too, each once, sorted and joined by commas.  ``score`` is the
+    best share of a passage found, 0 to 1.  A null text counts as empty; other
+    columns are ignored; repeated rows keep a row each; an empty table gives no
+    rows.
     """
-    templates = [(label, phrase, (phrase,), True) for label, phrase in PHRASES.items()]
-    templates += [(label, text, keys, False) for label, (text, keys) in NOTICES.items()]
-    vocabulary = frozenset(word.encode() for _, text, _, _ in templates for word in text.split())
+    templates = [(label, phrase, phrase, True) for label, phrase in PHRASES.items()]
+    templates += [(label, text, key, False) for label, passages in PASSAGES.items() for text, key in passages.items()]
+    vocabulary = frozenset(word for _, text, _, _ in templates for word in licence_words(text))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
@@ -87,44 +75,56 @@ def scan_licences(documents: DataFrame) -> DataFrame:
 
 
 class PositionalIndex:
-    """Notices by their rarest words, each with its place in the notice."""
+    """Passages by their rarest words, each with its place in the passage.
+
+    ``templates`` holds label, text, key phrase and whether the text must stand
+    word for word.  As many of a passage's rarest words are indexed as it takes
+    that any text with enough of the passage holds two of them at least.
+    """
 
-    def __init__(self, templates: list[tuple[str, str, tuple[str, ...], bool]], rarity: dict[bytes, float]) -> None:
+    def __init__(self, templates: list[tuple[str, str, str, bool]], rarity: dict[bytes, float]) -> None:
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         self.templates = []
-        for number, (label, text, keys, whole) in enumerate(templates):
-            words = text.encode().split()
+        for number, (label, text, key, whole) in enumerate(templates):
+            words = licence_words(text)
             weights = [max(rarity[word], 1e-6) for word in words]
-            rarest = sorted(range(len(words)), key=lambda k: -weights[k])[: 1 if whole else ANCHORS]
-            for place in rarest:
+            weights = [weight / sum(weights) for weight in weights]
+            indexed = 0.0
+            for order, place in enumerate(sorted(range(len(words)), key=lambda k: -weights[k])):
+                # The first is the heaviest: a text that lacks all but one of these lacks at least the others' weight.
+                if order > 1 and (whole or indexed > 1 - LEAST_SHARE + 1e-9):
+                    break
+                indexed += weights[place] if order else 0.0
                 self.postings[words[place]].append((number, place))
-            self.templates.append((label, words, [w / sum(weights) for w in weights], [key.encode().split() for key in keys], whole))
-        self.anchors = frozenset(self.postings)
+            self.templates.append((label, words, weights, licence_words(key), whole))
+
+    def starts(self, words: list[bytes]) -> list[tuple[int, int]]:
+        """Passages with the word numbers at which they may start: where two of their rare words agree."""
+        if self.postings.keys().isdisjoint(words):
+            return []
+        agreeing = Counter(
+            (number, at - place) for at, word in enumerate(words) if word in self.postings for number, place in self.postings[word]
+        )
+        return [start for start, rare_words in agreeing.items() if rare_words > 1]
 
     def scan(self, words: list[bytes]) -> tuple:
         """The result columns for one text's words."""
-        starts: list[int] = []
+        places: list[int] = []
         base, labels, best = set(), set(), 0.0
-        if not self.anchors.isdisjoint(words):
-            candidates = {
-                (number, at - place)
-                for at, word in enumerate(words) if word in self.anchors
-                for number, place in self.postings[word]
-            }
-            for number, start in candidates:
-                label, template, weights, keys, whole = self.templates[number]
-                here = [words[k] if 0 <= k < len(words) else b"" for k in range(start, start + len(template))]
-                share = 1.0 if here == template else sum(w for w, a, b in zip(weights, here, template, strict=True) if a == b)
-                if whole and here == template:
-                    base.add(label)
-                    starts.append(start)
-                elif whole or share < LEAST_SHARE or not all(_holds(here, key) for key in keys):
-                    share = min(share, 0.99) / 2
-                else:
-                    labels.add(label)
-                best = max(best, min(share, 1.0))
+        for number, start in self.starts(words):
+            label, template, weights, key, whole = self.templates[number]
+            here = [words[k] if 0 <= k < len(words) else b"" for k in range(start, start + len(template))]
+            share = 1.0 if here == template else sum(w for w, a, b in zip(weights, here, template, strict=True) if a == b)
+            if whole and here == template:
+                base.add(label)
+                places.append(start)
+            elif whole or share < LEAST_SHARE or not _holds(here, key):
+                share = min(share, 0.99) / 2
+            else:
+                labels.add(label)
+            best = max(best, min(share, 1.0))
         return (
-            len(words), len(starts), min(starts, default=None), max(starts, default=None),
+            len(words), len(places), min(places, default=None), max(places, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | labels)), best,
         )
 
