@@ -51,6 +51,6 @@ def test_the_index_finds_what_trying_every_word_finds():
 
 def test_notices_are_found_anywhere_in_a_long_text(spark):
     notice = "Permission is hereby granted, free of charge, to every person obtaining a copy of this software"
-    rows = [(1, "word " * 400_000 + notice), (2, notice), (2, notice), (3, "Permission is granted to every person"), (4, None)]
+    rows = [(1, "word " * 400_000 + notice), (2, notice), (2, notice), (3, "Permission is granted to every person"), (4, None), (5, "any other text")]
     found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
-    assert [(r.doc_id, r.labels) for r in found] == [(1, "mit"), (2, "mit"), (2, "mit"), (3, ""), (4, "")]
+    assert [(r.doc_id, r.labels) for r in found] == [(1, "mit"), (2, "mit"), (2, "mit"), (3, ""), (4, ""), (5, "")]
