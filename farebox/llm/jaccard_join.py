@@ -53,11 +53,12 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     families = keep(connected_components(_shared_beginnings(sets.where("n_shingles > 0"), limit)))
     ids = sets.where("n_shingles > 0").groupBy("digest", "node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
     members = keep(ids.join(families, "node").select(F.col("first_id").alias("doc_id"), "size", F.col("component").alias("family")))
-    copies = sets.select("doc_id", "digest").join(ids, "digest").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
-    groups = connected_components(_join_families(documents, members, width, percent).union(copies))
-    return sets.select("doc_id", "n_shingles").join(
-        groups.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id")), "doc_id", "left"
-    ).withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    # Links are followed between different sets only; copies take their set's group afterwards.
+    groups = connected_components(_join_families(documents, members, width, percent)).withColumnRenamed("node", "first_id")
+    named = ids.join(groups, "first_id", "left").select("digest", F.coalesce("component", "first_id").alias("component_id"))
+    return sets.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
 
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int, limit: int) -> Iterator[pa.RecordBatch]:
