@@ -122,13 +122,16 @@ def save_waves_from_workbooks(
     columns are decoded.  The sheets are decoded once, while the responses are
     written; all topic tables come from the written copy.
     """
-    waves = []
-    for year, folder in workbooks.items():
+
+    def save(year: int) -> DataFrame:
         spec = WAVES[year]
-        responses = read_sheet(spark, folder, sheet, spec.columns, spec.required_columns)
+        responses = read_sheet(spark, workbooks[year], sheet, spec.columns, spec.required_columns)
         saved = save_wave(responses, network, spec, f"{output.rstrip('/')}/{year}")
-        waves.append(saved.select(F.lit(year).cast("int").alias("wave"), "*"))
-    return reduce(DataFrame.unionByName, waves)
+        return saved.select(F.lit(year).cast("int").alias("wave"), "*")
+
+    # A workbook can't be split, so a wave's last ones leave cores idle; the other wave's fill them.
+    with ThreadPoolExecutor(max_workers=len(workbooks)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(save, workbooks))
 
 
 def publish_waves(responses: Mapping[int, DataFrame], network: DataFrame, output: str) -> DataFrame:

@@ -5,12 +5,14 @@ The workbook is assembled here from its XML parts; its contents are made up.
 
 from __future__ import annotations
 
+import io
+import sys
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.sources.workbook import read_sheet, read_workbooks, sheet_table
+from farebox.sources.workbook import read_sheet, read_workbooks, sheet_columns, sheet_table
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -97,3 +99,60 @@ def test_a_missing_sheet_or_required_column_fails(spark, scratch):
         read_sheet(spark, scratch, "RESULTS", ["ID"]).collect()
     with pytest.raises(Exception, match="lacks required columns: LANGUAGE"):
         read_sheet(spark, scratch, "OD_RESULTS", ["ID"], required=["ID", "LANGUAGE"]).collect()
+
+
+def _sheet(*rows):
+    """A workbook of one sheet ``S`` with ``rows`` of XML."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as z:
+        z.writestr(
+            "xl/workbook.xml",
+            f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>',
+        )
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships><Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<x:worksheet xmlns:x="{MAIN}"><x:sheetData>{"".join(rows)}</x:sheetData></x:worksheet>')
+    return content.getvalue()
+
+
+def _text_cells(*texts):
+    return "<x:row>" + "".join(f'<x:c t="inlineStr"><x:is><x:t>{t}</x:t></x:is></x:c>' for t in texts) + "</x:row>"
+
+
+def test_inline_text_keeps_its_runs_and_leaves_out_how_it_is_pronounced():
+    content = _sheet(
+        _text_cells("ID", "NOTE", "STOP"),
+        '<x:row>\n <x:c t="inlineStr"><x:is><x:r><x:t> a &amp;</x:t></x:r>\n<x:r><x:t> b </x:t></x:r></x:is></x:c>'
+        '<x:c/><x:c t="inlineStr"><x:is><x:t>駅</x:t><x:rPh sb="0" eb="1"><x:t>えき</x:t></x:rPh></x:is></x:c></x:row>',
+        "<x:row/>",
+        # The second column isn't asked for, so its broken number does no harm.
+        '<x:row><x:c r="C4" t="str"><x:f>A1</x:f><x:v>last</x:v></x:c><x:c r="B4"><x:v>none</x:v></x:c></x:row>',
+    )
+    (batch,) = sheet_columns("made-up.xlsx", content, "S", ["ID", "STOP"])
+    assert [tuple(row.values()) for row in batch.to_pylist()] == [(" a & b ", "駅"), (None, None), (None, "last")]
+
+
+def test_a_sheet_longer_than_one_piece_and_batch_keeps_every_row():
+    ids = [f"{i:07d}" for i in range(5_000)]
+    batches = list(sheet_columns("made-up.xlsx", _sheet(_text_cells("ID"), *map(_text_cells, ids)), "S", ["ID"], batch_rows=999))
+    assert [text for batch in batches for text in batch.column(0).to_pylist()] == ids
+    assert max(batch.num_rows for batch in batches) == 999
+
+
+def test_decoding_a_cell_takes_few_steps():
+    """Workbooks hold billions of cells, so the calls made for each decide how long an ingest takes."""
+    names = [f"Q{i}" for i in range(20)]
+    content = _sheet(*[_text_cells(*names)] * 501)
+    calls = 0
+
+    def count(frame, event, argument):
+        nonlocal calls
+        calls += event == "call"
+
+    before = sys.getprofile()
+    sys.setprofile(count)
+    try:
+        rows = sum(batch.num_rows for batch in sheet_columns("made-up.xlsx", content, "S", names))
+    finally:
+        sys.setprofile(before)
+    assert rows == 500
+    assert calls / (rows * len(names)) < 5
